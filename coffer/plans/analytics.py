@@ -23,6 +23,84 @@ from coffer.sinks.files import append_by_day
 from coffer.sinks.workspace import new_location
 from coffer.sources.tables import Tables
 
+from coffer.plans.sql_common import ADDRESS_OBS, EXCHANGE_OBS, OWNERS, ad, co, ex, trim, typed
+
+# Reference SQL for the tests, one constant per job, over the tables as views.
+
+_DAILY_CLOSES = f"""SELECT address, coin, CAST(create_time AS DATE) AS date, amount AS balance, create_time, seq
+FROM ({ADDRESS_OBS})
+QUALIFY row_number() OVER (PARTITION BY address, coin, CAST(create_time AS DATE) ORDER BY create_time DESC, seq DESC) = 1"""
+
+LATEST_BALANCE_PER_ADDRESS_SQL = f"""SELECT address, coin, amount AS balance, create_time, seq FROM ({ADDRESS_OBS})
+QUALIFY row_number() OVER (PARTITION BY address, coin ORDER BY create_time DESC, seq DESC) = 1"""
+
+DAILY_CLOSE_PER_ADDRESS_SQL = _DAILY_CLOSES
+
+# Forward-filled daily balances through 2024-12-31 (as_of = 2025-01-01).
+DENSE_DAILY_BALANCES_SQL = f"""WITH c AS ({_DAILY_CLOSES}),
+spans AS (SELECT address, coin, date, balance,
+                 coalesce(lead(date) OVER (PARTITION BY address, coin ORDER BY date), DATE '2025-01-01') AS stop
+          FROM c WHERE date < DATE '2025-01-01'),
+days AS (SELECT address, coin, date AS close_date, balance,
+                unnest(range(CAST(date AS TIMESTAMP), CAST(stop AS TIMESTAMP), INTERVAL 1 DAY)) AS d
+         FROM spans)
+SELECT address, coin, CAST(d AS DATE) AS date, balance, CAST(d AS DATE) = close_date AS observed FROM days"""
+
+ADDRESS_DAILY_CHANGES_SQL = f"""WITH c AS ({_DAILY_CLOSES}),
+p AS (SELECT *, lag(date) OVER w AS previous_date, lag(balance) OVER w AS previous_balance
+      FROM c WINDOW w AS (PARTITION BY address, coin ORDER BY date))
+SELECT address, coin, date, balance, previous_date, previous_balance,
+       CAST(balance - previous_balance AS DECIMAL(38,18)) AS change FROM p"""
+
+DAILY_USD_PRICES_SQL = """SELECT base, date, usd_price, id FROM (
+  SELECT upper(trim(base)) AS base, CAST(make_timestamp(timestamp * 1000000) AS DATE) AS date, usd_price, id
+  FROM price_ticks)
+QUALIFY row_number() OVER (PARTITION BY base, date ORDER BY id DESC) = 1"""
+
+TABLE_FRESHNESS_SQL = """SELECT 'address_snapshots' AS "table", CAST(max(create_time) AS DATE) AS newest_day FROM address_snapshots
+UNION ALL
+SELECT 'exchange_snapshots', CAST(max(create_time) AS DATE) FROM exchange_snapshots"""
+
+_REASON = f"""CASE WHEN {trim('balance')} IS NULL OR {trim('balance')} = '' THEN 'empty'
+     WHEN NOT regexp_full_match({trim('balance')}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN 'not_a_number'
+     WHEN amount IS NULL THEN 'out_of_range' END"""
+
+VALIDATE_BALANCE_SNAPSHOTS_SQL = f"""SELECT * FROM (
+  SELECT 'address_snapshots' AS "table", seq, {_REASON} AS reject_reason FROM {typed('address_snapshots')}
+  UNION ALL
+  SELECT 'exchange_snapshots', seq, {_REASON} FROM {typed('exchange_snapshots')})
+WHERE reject_reason IS NOT NULL"""
+
+EXCHANGE_RESTATEMENTS_SQL = f"""SELECT * FROM (
+  SELECT exchange, coin, CAST(create_time AS DATE) AS date, CAST(count(DISTINCT amount) AS BIGINT) AS versions,
+         arg_min(amount, seq) AS first_balance, arg_max(amount, seq) AS last_balance
+  FROM ({EXCHANGE_OBS}) GROUP BY exchange, coin, CAST(create_time AS DATE))
+WHERE versions >= 2"""
+
+DISTINCT_ADDRESSES_PER_EXCHANGE_SQL = f"""SELECT {ex('exchange')} AS exchange, {co('chain')} AS chain,
+       CAST(count(DISTINCT {ad('address')}) AS BIGINT) AS addresses
+FROM wallet_registry GROUP BY 1, 2"""
+
+UNREGISTERED_ADDRESSES_SQL = f"""SELECT {ad('address')} AS address, CAST(count(*) AS BIGINT) AS observations,
+       min(create_time) AS first_seen, max(create_time) AS last_seen
+FROM address_snapshots s
+WHERE NOT EXISTS (SELECT 1 FROM wallet_registry r WHERE {ad('r.address')} = {ad('s.address')})
+GROUP BY 1"""
+
+# Registered addresses not seen usable since 2024-12-02 (as_of 2025-01-01 minus 30 days).
+STALE_ADDRESSES_SQL = f"""WITH owners AS ({OWNERS}),
+seen AS (SELECT address, max(create_time) AS last_seen FROM ({ADDRESS_OBS}) GROUP BY address)
+SELECT o.address, o.exchange, s.last_seen FROM owners o LEFT JOIN seen s ON o.address = s.address
+WHERE s.last_seen IS NULL OR s.last_seen < TIMESTAMP '2024-12-02 00:00:00'"""
+
+LEGACY_OWNER_CONFLICTS_SQL = f"""WITH lw AS (SELECT {ad('address')} AS address, {ex('exchange')} AS exchange, chain FROM legacy_wallets),
+owners AS ({OWNERS}),
+l AS (SELECT address, list_sort(list_distinct(list(exchange))) AS legacy_exchanges,
+             list_sort(list_distinct(list(chain))) AS chains FROM lw GROUP BY address)
+SELECT l.address, o.exchange AS current_exchange, legacy_exchanges, chains
+FROM l LEFT JOIN owners o ON l.address = o.address
+WHERE len(list_distinct(list_concat(legacy_exchanges, CASE WHEN o.exchange IS NULL THEN [] ELSE [o.exchange] END))) >= 2"""
+
 # ---------------------------------------------------------------- per address
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from coffer.functions.amounts import AMOUNT
 from coffer.functions.calendar import date_literal, sunday_week, ts_literal, week_start
-from coffer.functions.formatting import REPORT_SCALE, price_literal, rounded, value_of
+from coffer.functions.formatting import REPORT_SCALE, exact_difference, price_literal, rounded, value_of
 from coffer.functions.keys import exchange_key
 from coffer.operators.holdings import (
     address_observations,
@@ -34,6 +34,113 @@ from coffer.sinks.workspace import materialize, new_location
 from coffer.sources.tables import Tables
 
 
+from coffer.plans.sql_common import closes, coin_sum, ex
+
+_WIDE = f"""{coin_sum('BTC')} AS btc, {coin_sum('ETH')} AS eth, {coin_sum('USDT')} AS usdt,
+       max(create_time) AS update_time"""
+
+# Current reserves at btc_usd = 43000.5 and eth_usd = 2250.25, as reference SQL for the tests.
+CURRENT_RESERVES_SQL = f"""WITH {closes()},
+wide AS (SELECT exchange, {_WIDE} FROM closes GROUP BY exchange),
+report AS (
+  SELECT exchange AS market,
+         CAST(round_even(btc, 8) AS DECIMAL(38,8)) AS BTC_reserves,
+         CAST(round_even(eth, 4) AS DECIMAL(38,4)) AS ETH_reserves,
+         CAST(round_even(usdt, 2) AS DECIMAL(38,2)) AS USDT_reserves,
+         CAST(round_even(btc * 43000.5 + eth * 2250.25 + usdt, 2) AS DECIMAL(38,2)) AS total_reserves_USD,
+         update_time
+  FROM wide)
+SELECT *, CAST(row_number() OVER (ORDER BY total_reserves_USD DESC, market) AS INTEGER) AS position FROM report"""
+
+# Closing reserves per exchange and Sunday-start week (MySQL week mode 0).
+WEEKLY_RESERVES_SQL = f"""WITH {closes([("CAST(year(create_time) AS INTEGER)", "year"),
+                                       ("CAST(strftime(create_time, '%U') AS INTEGER)", "week")])},
+wide AS (SELECT exchange, year, week, {_WIDE} FROM closes GROUP BY exchange, year, week)
+SELECT exchange AS market, year, week,
+       CAST(round_even(btc, 8) AS DECIMAL(38,8)) AS BTC_reserves,
+       CAST(round_even(eth, 4) AS DECIMAL(38,4)) AS ETH_reserves,
+       CAST(round_even(usdt, 2) AS DECIMAL(38,2)) AS USDT_reserves,
+       update_time,
+       CAST(row_number() OVER (PARTITION BY exchange ORDER BY update_time) AS INTEGER) AS position
+FROM wide"""
+
+_AS_OF_WEEK = "(CAST(TIMESTAMP '2024-07-03 00:00:00' AS DATE) - CAST(dayofweek(TIMESTAMP '2024-07-03 00:00:00') AS INTEGER))"
+
+# Week-over-week change at as_of = 2024-07-03: the week two weeks back against last week.
+WEEKLY_CHANGE_SQL = f"""WITH {closes(
+    [(f"CASE WHEN create_time < CAST({_AS_OF_WEEK} - 7 AS TIMESTAMP) THEN 'from' ELSE 'to' END", "period")],
+    f"create_time >= CAST({_AS_OF_WEEK} - 14 AS TIMESTAMP) AND create_time < CAST({_AS_OF_WEEK} AS TIMESTAMP)")},
+wide AS (SELECT exchange, period,
+                round_even({coin_sum('BTC')}, 8) AS btc, round_even({coin_sum('ETH')}, 4) AS eth,
+                round_even({coin_sum('USDT')}, 2) AS usdt, max(create_time) AS t
+         FROM closes GROUP BY exchange, period),
+f AS (SELECT * FROM wide WHERE period = 'from'),
+t AS (SELECT * FROM wide WHERE period = 'to'),
+ranks AS (SELECT {ex('exchange')} AS market, min(rank) AS rank FROM venue_ranks GROUP BY 1),
+report AS (
+  SELECT f.exchange AS market,
+         CAST(f.btc AS DECIMAL(38,8)) AS BTC_from, CAST(coalesce(t.btc, 0) AS DECIMAL(38,8)) AS BTC_to,
+         CAST(coalesce(t.btc, 0) - f.btc AS DECIMAL(38,8)) AS BTC_change,
+         CAST(f.eth AS DECIMAL(38,4)) AS ETH_from, CAST(coalesce(t.eth, 0) AS DECIMAL(38,4)) AS ETH_to,
+         CAST(coalesce(t.eth, 0) - f.eth AS DECIMAL(38,4)) AS ETH_change,
+         CAST(f.usdt AS DECIMAL(38,2)) AS USDT_from, CAST(coalesce(t.usdt, 0) AS DECIMAL(38,2)) AS USDT_to,
+         CAST(coalesce(t.usdt, 0) - f.usdt AS DECIMAL(38,2)) AS USDT_change,
+         f.t AS from_time, t.t AS to_time
+  FROM f LEFT JOIN t ON f.exchange = t.exchange)
+SELECT report.*, CAST(row_number() OVER (ORDER BY coalesce(r.rank, 1000), report.market) AS INTEGER) AS position
+FROM report LEFT JOIN ranks r ON report.market = r.market"""
+
+# Daily closing reserves from 2024-01-01, valued at each day's highest-id price tick.
+DAILY_HISTORY_SQL = f"""WITH {closes([("CAST(create_time AS DATE)", "date")],
+                                     "create_time >= TIMESTAMP '2024-01-01 00:00:00'")},
+wide AS (SELECT exchange, date, {_WIDE} FROM closes GROUP BY exchange, date),
+ticks AS (SELECT upper(trim(base)) AS base, CAST(make_timestamp(timestamp * 1000000) AS DATE) AS date, id, usd_price
+          FROM price_ticks),
+day_price AS (SELECT * FROM ticks WHERE date >= DATE '2024-01-01'
+              QUALIFY row_number() OVER (PARTITION BY base, date ORDER BY id DESC) = 1),
+prices AS (SELECT date,
+                  CAST(round_even(max(usd_price) FILTER (WHERE base = 'BTC'), 2) AS DECIMAL(15,2)) AS btc_price,
+                  CAST(round_even(max(usd_price) FILTER (WHERE base = 'ETH'), 2) AS DECIMAL(15,2)) AS eth_price
+           FROM day_price GROUP BY date),
+valued AS (
+  SELECT w.*, p.btc_price, p.eth_price,
+         CASE WHEN (btc <> 0 AND p.btc_price IS NULL) OR (eth <> 0 AND p.eth_price IS NULL) THEN NULL
+              ELSE btc * coalesce(p.btc_price, 0) + eth * coalesce(p.eth_price, 0) + usdt END AS total
+  FROM wide w LEFT JOIN prices p ON w.date = p.date)
+SELECT date, exchange,
+       CAST(nullif(round_even(btc, 8), 0) AS DECIMAL(38,8)) AS btc_balance,
+       CAST(nullif(round_even(eth, 4), 0) AS DECIMAL(38,4)) AS eth_balance,
+       CAST(nullif(round_even(usdt, 2), 0) AS DECIMAL(38,2)) AS usdt_balance,
+       CAST(nullif(round_even(total, 2), 0) AS DECIMAL(38,2)) AS total_usd,
+       btc_price, eth_price,
+       CAST(row_number() OVER (PARTITION BY exchange ORDER BY date) AS INTEGER) AS position
+FROM valued"""
+
+# Reserves from each fact table's newest day only.
+LATEST_DAY_RESERVES_SQL = f"""WITH {closes(
+    where="CAST(create_time AS DATE) = (SELECT CAST(max(create_time) AS DATE) FROM address_snapshots)",
+    exchange_where="CAST(create_time AS DATE) = (SELECT CAST(max(create_time) AS DATE) FROM exchange_snapshots)")}
+SELECT exchange, CAST({coin_sum('BTC')} AS DECIMAL(38,18)) AS btc, CAST({coin_sum('USDT')} AS DECIMAL(38,18)) AS usdt,
+       CAST({coin_sum('ETH')} AS DECIMAL(38,18)) AS eth
+FROM closes GROUP BY exchange"""
+
+_DAILY = f"""WITH {closes([("CAST(create_time AS DATE)", "date")])},
+daily AS (SELECT exchange, coin, CAST(sum(amount) AS DECIMAL(38,18)) AS balance, date
+          FROM closes GROUP BY exchange, coin, date)"""
+
+# The long daily table of closing balances per exchange, coin and day.
+MATERIALIZE_DAILY_BALANCES_SQL = f"""{_DAILY}
+SELECT * FROM daily"""
+
+# Day-over-day change of each exchange's daily closing total per coin.
+EXCHANGE_DAILY_CHANGES_SQL = f"""{_DAILY},
+prev AS (SELECT *, lag(date) OVER w AS previous_date, lag(balance) OVER w AS previous_balance
+         FROM daily WINDOW w AS (PARTITION BY exchange, coin ORDER BY date))
+SELECT exchange, coin, date, balance, previous_date, previous_balance,
+       CAST(balance - previous_balance AS DECIMAL(38,18)) AS change
+FROM prev"""
+
+
 def _reserve_columns() -> list:
     return [rounded(F.col(c), REPORT_SCALE[c]).alias(f"{c}_reserves") for c in ("BTC", "ETH", "USDT")]
 
@@ -170,7 +277,7 @@ def weekly_change(
         cols += [
             rounded(F.col(f"f.{c}"), scale).alias(f"{c}_from"),
             rounded(to_value, scale).alias(f"{c}_to"),
-            rounded(to_value - F.col(f"f.{c}"), scale).alias(f"{c}_change"),
+            exact_difference(to_value, F.col(f"f.{c}"), scale).alias(f"{c}_change"),
         ]
     cols += [F.col("f.update_time").alias("from_time"), F.col("t.update_time").alias("to_time")]
     report = joined.select(*cols)
@@ -334,7 +441,7 @@ def with_previous(df: DataFrame, keys: list[str]) -> DataFrame:
     return (
         df.withColumn("previous_date", F.lag("date").over(w))
         .withColumn("previous_balance", F.lag("balance").over(w))
-        .withColumn("change", (F.col("balance") - F.col("previous_balance")).cast(AMOUNT))
+        .withColumn("change", exact_difference(F.col("balance"), F.col("previous_balance"), 18))
     )
 
 
