@@ -99,3 +99,29 @@ closes AS (SELECT o.exchange, a.coin{a_by}, a.amount, a.create_time
 
 def coin_sum(coin: str) -> str:
     return f"coalesce(sum(amount) FILTER (WHERE coin = '{coin}'), 0)"
+
+
+def scaled(digits: str, decimals: int) -> str:
+    """Text of decimal digits (optionally signed) times 10^-decimals, exact, as decimal(38,18); NULL if it does not fit."""
+    mag = f"ltrim(regexp_replace({digits}, '^[+-]', ''), '0')"
+    padded = f"lpad({mag}, CAST(greatest(length({mag}), {decimals + 1}) AS INTEGER), '0')"
+    text = f"(left({padded}, length({padded}) - {decimals}) || '.' || right({padded}, {decimals}))"
+    return (
+        f"(CASE WHEN length({padded}) - {decimals} <= 20 THEN "
+        f"CAST((CASE WHEN starts_with({digits}, '-') THEN '-' ELSE '' END) || {text} AS DECIMAL(38,18)) END)"
+    )
+
+
+def exact_text(col: str) -> str:
+    """Number text read by the balance rule: trimmed, signed, exponent allowed, exact in decimal(38,18), else NULL."""
+    return f"(SELECT amount FROM {typed(f'(SELECT {col} AS _x)', '_x')})"
+
+
+ALIAS_ROWS = "SELECT * FROM venue_aliases WHERE NOT (exchange = 'exchange' AND search_name = 'search_name')"
+
+# Canonical exchange per name: every alias row maps its exchange and its search name to
+# its exchange; the highest seq wins when a name has several rows.
+ALIAS_LOOKUP = f"""SELECT name, arg_max(canonical, seq) AS canonical FROM (
+  SELECT seq, {ex('exchange')} AS canonical, {ex('exchange')} AS name FROM ({ALIAS_ROWS})
+  UNION ALL
+  SELECT seq, {ex('exchange')}, {ex('search_name')} FROM ({ALIAS_ROWS})) GROUP BY name"""
