@@ -22,6 +22,136 @@ from coffer.sinks.files import append_by_day, overwrite_days
 from coffer.sinks.workspace import materialize, new_location
 from coffer.sources.tables import Tables
 
+from coffer.plans.extraction import _ACCOUNT_BALANCES, _CHART_POINTS, _LABEL_ROWS, _PAGE_AMOUNTS, _RICH_ITEMS, _SEARCH_HITS
+from coffer.plans.sql_common import ALIAS_LOOKUP, ad, co, ex, trim
+
+# Reference SQL for the tests, one constant per job, over the tables as views.
+
+INGEST_ADDRESS_BALANCES_SQL = f"""SELECT seq, address, coin, balance, 'account_api' AS source, fetched_at AS create_time
+FROM ({_ACCOUNT_BALANCES}) a
+WHERE EXISTS (SELECT 1 FROM wallet_registry r WHERE {ad('r.address')} = a.address)"""
+
+_CURRENT = f"""SELECT {ad('address')} AS address, {ex('exchange')} AS exchange, chain, tag, source, create_time, modify_time
+FROM wallet_registry QUALIFY row_number() OVER (PARTITION BY {ad('address')} ORDER BY seq DESC) = 1"""
+
+# The next registry after label-search hits at as_of = 2025-01-01.
+DISCOVER_EXCHANGE_ADDRESSES_SQL = f"""WITH hits AS (
+  SELECT address, {ex('match_name')} AS exchange, label FROM ({_SEARCH_HITS})
+  QUALIFY row_number() OVER (PARTITION BY address ORDER BY seq DESC, position DESC) = 1),
+cur AS ({_CURRENT})
+SELECT coalesce(h.address, c.address) AS address,
+       CASE WHEN h.address IS NOT NULL THEN h.exchange ELSE c.exchange END AS exchange,
+       CASE WHEN h.address IS NOT NULL THEN 'ETH' ELSE c.chain END AS chain,
+       CASE WHEN h.address IS NOT NULL THEN h.label ELSE c.tag END AS tag,
+       CASE WHEN h.address IS NOT NULL THEN 'label_search' ELSE c.source END AS source,
+       coalesce(c.create_time, TIMESTAMP '2025-01-01 00:00:00') AS create_time,
+       CASE WHEN h.address IS NOT NULL THEN TIMESTAMP '2025-01-01 00:00:00' ELSE c.modify_time END AS modify_time
+FROM cur c FULL JOIN hits h ON c.address = h.address"""
+
+_TAGGED = f"""SELECT r.*, {ex("split_part(tag, '-', 1)")} AS raw_owner,
+       CASE WHEN strpos(tag, '-') > 0 THEN substr(tag, strpos(tag, '-') + 1) ELSE '' END AS wallet_tag
+FROM ({_RICH_ITEMS}) r WHERE tag IS NOT NULL AND tag <> ''"""
+
+_OWNED = f"""SELECT t.*, coalesce(l.canonical, t.raw_owner) AS owner
+FROM ({_TAGGED}) t LEFT JOIN ({ALIAS_LOOKUP}) l ON t.raw_owner = l.name"""
+
+RICH_LIST_BALANCES_SQL = f"""SELECT seq, position, address, owner, 'BTC' AS coin, balance, list_time AS create_time,
+       'rich_list' AS source FROM ({_OWNED})"""
+
+RICH_LIST_REGISTRY_SQL = f"""WITH items AS (
+  SELECT * FROM ({_OWNED}) QUALIFY row_number() OVER (PARTITION BY address ORDER BY seq DESC, position DESC) = 1)
+SELECT address, {ex('exchange')} AS exchange, chain, tag, source, create_time, modify_time FROM wallet_registry
+WHERE address NOT IN (SELECT address FROM items)
+UNION ALL
+SELECT address, owner, 'BTC', wallet_tag, 'rich_list', list_time, list_time FROM items"""
+
+OFF_LIST_ADDRESSES_SQL = f"""SELECT {trim('address')} AS address, {ex('exchange')} AS exchange FROM wallet_registry
+WHERE upper({trim('chain')}) = 'BTC'
+  AND {trim('address')} NOT IN (SELECT {trim('address')} FROM ({_TAGGED}))"""
+
+SPLIT_OWNER_TAGS_SQL = f"""SELECT seq, position, address, split_part(tag, '-', 1) AS owner, wallet_tag AS tag FROM ({_TAGGED})"""
+
+# Feed day per coin at as_of = 2024-12-31 12:00:00, looking back at most ten days.
+LATEST_AVAILABLE_FEED_DAY_SQL = f"""SELECT coin, feed_day, seq,
+       CASE WHEN feed_day = DATE '2024-12-31' THEN TIMESTAMP '2024-12-31 12:00:00'
+            ELSE CAST(feed_day AS TIMESTAMP) + INTERVAL '23:59:59' END AS stamp
+FROM (SELECT {co('coin')} AS coin, feed_day, seq FROM captures
+      WHERE kind = 'entity_primary' AND status = 200 AND feed_day BETWEEN DATE '2024-12-21' AND DATE '2024-12-31')
+QUALIFY row_number() OVER (PARTITION BY coin ORDER BY feed_day DESC, seq DESC) = 1"""
+
+_ENTITY_ITEMS = """SELECT seq, r[p + 1].entity AS name, r[p + 1].balance AS balance FROM (
+  SELECT *, unnest(range(len(r))) AS p FROM (
+    SELECT seq, CASE WHEN coalesce(json_valid(body), false)
+                     THEN json_transform(body, '{"result": [{"entity": "VARCHAR", "balance": "DECIMAL(38,18)"}]}').result END AS r
+    FROM captures WHERE kind = 'entity_primary') WHERE r IS NOT NULL)"""
+
+_SECONDARY_ITEMS = """SELECT seq, r[p + 1].name AS name, coalesce(r[p + 1].balance, CAST(0 AS DECIMAL(38,18))) AS balance FROM (
+  SELECT *, unnest(range(len(r))) AS p FROM (
+    SELECT seq, CASE WHEN coalesce(json_valid(body), false)
+                     THEN json_transform(body, '{"data": {"entityList": [{"name": "VARCHAR", "balance": "DECIMAL(38,18)"}]}}').data.entityList END AS r
+    FROM captures WHERE kind = 'entity_secondary') WHERE r IS NOT NULL)"""
+
+INGEST_ENTITY_BALANCES_SQL = f"""WITH lookup AS ({ALIAS_LOOKUP}),
+chosen AS ({LATEST_AVAILABLE_FEED_DAY_SQL}),
+primary_rows AS (
+  SELECT coalesce(l.canonical, {ex('i.name')}) AS exchange, c.coin, i.balance, 'feed_primary' AS source, c.stamp AS create_time
+  FROM chosen c JOIN ({_ENTITY_ITEMS}) i ON i.seq = c.seq LEFT JOIN lookup l ON {ex('i.name')} = l.name
+  WHERE c.coin IN ('BTC', 'ETH', 'USDT')),
+secondary AS (
+  SELECT {co('coin')} AS coin, seq FROM captures
+  WHERE kind = 'entity_secondary' AND status = 200 AND fetched_at <= TIMESTAMP '2024-12-31 12:00:00'
+  QUALIFY row_number() OVER (PARTITION BY {co('coin')} ORDER BY seq DESC) = 1),
+secondary_rows AS (
+  SELECT coalesce(l.canonical, {ex('i.name')}) AS exchange, s.coin, i.balance, 'feed_secondary' AS source, c.stamp AS create_time
+  FROM secondary s JOIN chosen c ON s.coin = c.coin JOIN ({_SECONDARY_ITEMS}) i ON i.seq = s.seq
+  LEFT JOIN lookup l ON {ex('i.name')} = l.name
+  WHERE s.coin IN ('BTC', 'ETH', 'USDT'))
+SELECT exchange, 'multiple' AS chain, coin, balance, source, create_time FROM primary_rows
+UNION ALL
+SELECT exchange, 'multiple', coin, balance, source, create_time FROM secondary_rows s
+WHERE NOT EXISTS (SELECT 1 FROM primary_rows p WHERE p.coin = s.coin AND p.exchange = s.exchange)"""
+
+# Restated days 2024-11-20 .. 2024-12-31 (as_of 2024-12-31, 42 days) from the primary feed.
+BACKFILL_ENTITY_BALANCES_SQL = f"""WITH lookup AS ({ALIAS_LOOKUP}),
+chosen AS (
+  SELECT c.seq, {co('c.coin')} AS coin, c.feed_day FROM captures c
+  WHERE c.kind = 'entity_primary' AND c.status = 200 AND c.feed_day BETWEEN DATE '2024-11-20' AND DATE '2024-12-31'
+    AND {co('c.coin')} IN ('BTC', 'ETH', 'USDT') AND c.seq IN (SELECT seq FROM ({_ENTITY_ITEMS}))
+  QUALIFY row_number() OVER (PARTITION BY {co('c.coin')}, c.feed_day ORDER BY c.seq DESC) = 1)
+SELECT coalesce(l.canonical, {ex('i.name')}) AS exchange, c.coin, c.feed_day AS date, 'multiple' AS chain, i.balance,
+       'feed_primary' AS source, CAST(c.feed_day AS TIMESTAMP) + INTERVAL '23:59:59' AS create_time
+FROM chosen c JOIN ({_ENTITY_ITEMS}) i ON i.seq = c.seq LEFT JOIN lookup l ON {ex('i.name')} = l.name"""
+
+# Dense daily history from chart pages: start 2019-11-01, through 2024-12-31 (as_of 2025-01-01).
+BACKFILL_ADDRESS_HISTORY_SQL = f"""WITH latest AS (
+  SELECT seq FROM captures WHERE kind = 'chart' AND status = 200
+  QUALIFY row_number() OVER (PARTITION BY {ad('address')}, {co('coin')} ORDER BY seq DESC) = 1),
+pts AS (SELECT address, coin, date, balance FROM ({_CHART_POINTS}) WHERE seq IN (SELECT seq FROM latest)
+        QUALIFY row_number() OVER (PARTITION BY address, coin, date ORDER BY position DESC) = 1),
+anchored AS (
+  SELECT address, coin, greatest(date, DATE '2019-11-01') AS date, balance, date AS orig FROM pts
+  QUALIFY row_number() OVER (PARTITION BY address, coin, greatest(date, DATE '2019-11-01') ORDER BY date DESC) = 1),
+spans AS (SELECT address, coin, date, balance,
+                 coalesce(lead(date) OVER (PARTITION BY address, coin ORDER BY date), DATE '2025-01-01') AS stop
+          FROM anchored WHERE date < DATE '2025-01-01'),
+days AS (SELECT address, coin, balance, unnest(range(CAST(date AS TIMESTAMP), CAST(stop AS TIMESTAMP), INTERVAL 1 DAY)) AS d
+         FROM spans)
+SELECT address, coin, CAST(d AS DATE) AS date, balance, d + INTERVAL '23:59:59' AS create_time FROM days"""
+
+PAGE_RUN_TOTALS_SQL = f"""SELECT run_id, exchange, coin, CAST(sum(balance) AS DECIMAL(38,18)) AS balance,
+       CAST(count(balance) AS BIGINT) AS addresses, max(fetched_at) AS create_time, 'multiple' AS chain
+FROM ({_PAGE_AMOUNTS}) GROUP BY run_id, exchange, coin HAVING count(balance) > 0"""
+
+# Unseen addresses from label pages at as_of = 2025-01-01; the first listing wins.
+INGEST_LABEL_PAGES_SQL = f"""WITH listed AS (
+  SELECT lower(address) AS address, lower(exchange) AS exchange FROM ({_LABEL_ROWS})
+  WHERE regexp_full_match(address, '0[xX][0-9a-fA-F]{{40}}')
+  QUALIFY row_number() OVER (PARTITION BY lower(address) ORDER BY seq, position) = 1)
+SELECT address, exchange, 'ETH' AS chain, CAST(NULL AS VARCHAR) AS tag, 'label_page' AS source,
+       TIMESTAMP '2025-01-01 00:00:00' AS create_time, TIMESTAMP '2025-01-01 00:00:00' AS modify_time
+FROM listed WHERE address NOT IN (SELECT {ad('address')} FROM wallet_registry)"""
+
+
 def _registered(wallet_registry: DataFrame) -> DataFrame:
     return wallet_registry.select(address_key("address").alias("address")).distinct()
 
