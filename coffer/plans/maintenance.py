@@ -28,6 +28,50 @@ from coffer.sources.tables import Tables
 ADDRESS_FILE = "address_file"
 
 
+from coffer.plans.sql_common import ad, co, ex, trim, typed
+
+# Reference SQL for the tests, one constant per job, over the tables as views.
+
+MIGRATE_LEGACY_REGISTRY_SQL = f"""SELECT {trim('address')} AS address, {ex('exchange')} AS exchange, chain, tag, 'old' AS source,
+       create_time, modify_time
+FROM legacy_wallets
+WHERE {trim('address')} IN (SELECT {trim('address')} FROM legacy_wallets GROUP BY 1 HAVING count(*) = 1)"""
+
+MIGRATE_LEGACY_BALANCES_SQL = f"""SELECT id AS seq, {trim('address')} AS address, {co('currency')} AS coin,
+       CAST(balance AS DECIMAL(38,18)) AS balance, 'old' AS source, create_time
+FROM legacy_address_facts WHERE abs(balance) < CAST('100000000000000000000' AS DECIMAL(38,0))"""
+
+# Incoming owner assignments from the old lists: ETH rows before BTC rows, each in id order.
+_INCOMING = f"""SELECT {ad('address')} AS address, {ex('exchange')} AS exchange, chain, tag,
+       row_number() OVER (ORDER BY CASE WHEN chain = 'ETH' THEN 0 ELSE 1 END, id) AS ord
+FROM legacy_wallets"""
+
+_CURRENT = f"""SELECT {ad('address')} AS address, {ex('exchange')} AS exchange, chain, tag, source, create_time, modify_time
+FROM wallet_registry QUALIFY row_number() OVER (PARTITION BY {ad('address')} ORDER BY seq DESC) = 1"""
+
+_LAST_INCOMING = f"""SELECT * FROM ({_INCOMING}) QUALIFY row_number() OVER (PARTITION BY address ORDER BY ord DESC) = 1"""
+
+# Registry merges at as_of = 2025-01-01 00:00:00.
+UPSERT_REGISTRY_SQL = f"""SELECT coalesce(i.address, c.address) AS address,
+       CASE WHEN i.address IS NOT NULL THEN i.exchange ELSE c.exchange END AS exchange,
+       CASE WHEN i.address IS NOT NULL THEN i.chain ELSE c.chain END AS chain,
+       CASE WHEN i.address IS NOT NULL THEN i.tag ELSE c.tag END AS tag,
+       CASE WHEN i.address IS NOT NULL THEN 'address_file' ELSE c.source END AS source,
+       coalesce(c.create_time, TIMESTAMP '2025-01-01 00:00:00') AS create_time,
+       CASE WHEN i.address IS NOT NULL THEN TIMESTAMP '2025-01-01 00:00:00' ELSE c.modify_time END AS modify_time
+FROM ({_CURRENT}) c FULL JOIN ({_LAST_INCOMING}) i ON c.address = i.address"""
+
+REPLACE_REGISTRY_SQL = f"""SELECT * FROM ({_CURRENT}) WHERE address NOT IN (SELECT address FROM ({_INCOMING}))
+UNION ALL
+SELECT address, exchange, chain, tag, 'address_file', TIMESTAMP '2025-01-01 00:00:00', TIMESTAMP '2025-01-01 00:00:00'
+FROM ({_LAST_INCOMING})"""
+
+INSERT_NEW_ADDRESSES_SQL = f"""SELECT address, exchange, chain, tag, 'address_file' AS source,
+       TIMESTAMP '2025-01-01 00:00:00' AS create_time, TIMESTAMP '2025-01-01 00:00:00' AS modify_time
+FROM ({_INCOMING}) WHERE address NOT IN (SELECT address FROM ({_CURRENT}))
+QUALIFY row_number() OVER (PARTITION BY address ORDER BY ord) = 1"""
+
+
 def migrate_legacy_registry(legacy_wallets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Old address lists in the unified registry shape, and the addresses rejected as duplicates.
 

@@ -431,7 +431,7 @@ def run_materialize_daily_balances(spark: SparkSession, root: str, target: str |
     t = Tables(spark, root)
     daily = materialize_daily_balances(t.wallet_registry, t.address_snapshots, t.exchange_snapshots)
     path = target or new_location(spark, "daily_balances")
-    daily.write.mode("overwrite").partitionBy("date").parquet(path)
+    daily.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
     return spark.read.parquet(path).select("exchange", "coin", "balance", F.col("date").cast("date"))
 
 

@@ -40,15 +40,22 @@ def write_prices_csv(spark, prices: dict[str, str], path: str) -> str:
 
 
 def append_by_day(df: DataFrame, path: str, time_col: str = "create_time") -> str:
-    """Append rows to a fact table stored partitioned by ``day`` (the date of ``time_col``)."""
-    df.withColumn("day", F.to_date(time_col)).write.mode("append").partitionBy("day").parquet(path)
+    """Append rows to a fact table stored partitioned by ``day`` (the date of ``time_col``).
+
+    The rebalance hint lets adaptive execution cut the output into evenly
+    sized tasks by day: each task writes few day folders, and a day that holds
+    a large share of the rows is split over several tasks instead of one.
+    """
+    staged = df.withColumn("day", F.to_date(time_col)).hint("rebalance", "day")
+    staged.write.mode("append").partitionBy("day").parquet(path)
     return path
 
 
 def overwrite_days(df: DataFrame, path: str, day_col: str = "day") -> str:
     """Replace only the ``day`` partitions present in ``df``; other days stay as they are."""
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", day_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(day_col)
         .parquet(path)

@@ -62,7 +62,7 @@ def stream_ingest_balances(
     _run(q2)
     return spark.read.schema(
         "seq bigint, address string, coin string, balance decimal(38,18), source string, create_time timestamp_ntz"
-    ).parquet(target)
+    ).parquet(target).select("seq", "address", "coin", "balance", "source", "create_time")
 
 
 # ---------------------------------------------------------------- exchange corrections
