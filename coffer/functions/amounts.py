@@ -53,10 +53,38 @@ def _fits(text: Column) -> Column:
     return F.when(F.length(exponent_text) == 0, plain).otherwise(F.coalesce(scaled, F.lit(False)))
 
 
+def _has_exponent(text: Column) -> Column:
+    return (F.instr(text, "e") > 0) | (F.instr(text, "E") > 0)
+
+
+def _plain_fraction_fits(text: Column) -> Column:
+    """For a number without exponent: at most 18 fraction digits once trailing zeros are dropped.
+
+    The integer part needs no check: a cast that would need more than 20
+    integer digits overflows and gives null.
+    """
+    fraction = F.when(F.instr(text, ".") > 0, F.substring_index(text, ".", -1)).otherwise(F.lit(""))
+    return F.length(F.regexp_replace(fraction, "0+$", "")) <= FRACTION_DIGITS
+
+
 def _zero(text: Column) -> Column:
     return ~F.regexp_extract(text, r"^[+-]?([0-9.]*)", 1).rlike("[1-9]")
 
 
+def _typed(t: Column) -> Column:
+    """Trimmed number text as an exact decimal(38,18), or null.
+
+    Most balances carry no exponent: for them one cast and a count of the
+    fraction digits decide.  Only text with an exponent takes the longer,
+    digit-by-digit check, which CASE evaluates for those rows alone.
+    """
+    return (
+        F.when(~t.rlike(_NUMBER), F.lit(None).cast(AMOUNT))
+        .when(~_has_exponent(t), F.when(_plain_fraction_fits(t), t.try_cast(AMOUNT)))
+        .when(_fits(t), F.when(_zero(t), F.lit(0).cast(AMOUNT)).otherwise(t.try_cast(AMOUNT)))
+    )
+
+
 def amount_reject_reason(col: Column | str) -> Column:
     """Why balance text is unusable: 'empty', 'not_a_number', 'out_of_range', or null."""
     c = F.col(col) if isinstance(col, str) else col
@@ -64,19 +92,14 @@ def amount_reject_reason(col: Column | str) -> Column:
     return (
         F.when(c.isNull() | (F.length(t) == 0), F.lit("empty"))
         .when(~t.rlike(_NUMBER), F.lit("not_a_number"))
-        .when(~_fits(t), F.lit("out_of_range"))
+        .when(_typed(t).isNull(), F.lit("out_of_range"))
     )
 
 
 def parse_amount(col: Column | str) -> Column:
     """Balance text as an exact decimal(38,18); null when unusable."""
     c = F.col(col) if isinstance(col, str) else col
-    t = strip_ws(c)
-    ok = t.rlike(_NUMBER) & _fits(t)
-    return (
-        F.when(ok & _zero(t), F.lit(0).cast(AMOUNT))
-        .when(ok, t.try_cast(AMOUNT))
-    )
+    return _typed(strip_ws(c))
 
 
 def scale_units(units: Column | str, decimals: Column | int) -> Column:

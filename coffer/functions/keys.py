@@ -11,10 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# The white-space characters trimmed from keys and amounts (those of the regex class \s).
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(col: Column | str) -> Column:
-    """Remove leading and trailing white space (spaces, tabs, newlines)."""
+    """Remove leading and trailing white space (spaces, tabs, newlines).
+
+    A plain character trim rather than a regular expression: it runs on every
+    key of every row.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def exchange_key(col: Column | str) -> Column:
