@@ -69,15 +69,24 @@ def address_owners(wallet_registry: DataFrame) -> DataFrame:
     )
 
 
-def latest_rows(df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("create_time", "seq")) -> DataFrame:
+def latest_rows(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("create_time", "seq"), usable: str | None = None
+) -> DataFrame:
     """Keep the newest row per key: greatest ``create_time``, ties broken by ``seq``.
 
     ``row_number() == 1`` plans as a WindowGroupLimit that already discards
     older rows before the shuffle, so a hot key sends one row per map task
     rather than its whole history to a single reducer.
+
+    With ``usable``, rows where that column is null rank after every other
+    row of their key and are dropped after the window: the newest usable row
+    wins, and the column is computed once instead of again in a pushed-down
+    filter.
     """
-    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() for c in order])
-    return df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    ranks = ([F.col(usable).isNull().asc()] if usable else []) + [F.col(c).desc() for c in order]
+    w = Window.partitionBy(*keys).orderBy(*ranks)
+    out = df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    return out.where(F.col(usable).isNotNull()) if usable else out
 
 
 def attributed_closes(
@@ -91,15 +100,17 @@ def attributed_closes(
 
     ``buckets`` adds period columns (a day, or a year and week) to both fact
     tables before the latest row is chosen, so each period closes separately.
+    Observations may include unusable rows (null balance); the latest usable
+    row of each key and period closes it.
     ETH/USDT closes are taken per address and then attributed; BTC closes per
     exchange.  Unregistered addresses drop out at the inner join.
     """
     add = buckets or (lambda d: d)
     a = add(address_obs.where(F.col("coin").isin(*ADDRESS_COINS)))
-    a = latest_rows(a, ["address", "coin", *bucket_cols])
+    a = latest_rows(a, ["address", "coin", *bucket_cols], usable="balance")
     a = a.join(owners, "address", "inner").select("exchange", "coin", *bucket_cols, "balance", "create_time")
     e = add(exchange_obs.where(F.col("coin").isin(*EXCHANGE_COINS)))
-    e = latest_rows(e, ["exchange", "coin", *bucket_cols]).select(
+    e = latest_rows(e, ["exchange", "coin", *bucket_cols], usable="balance").select(
         "exchange", "coin", *bucket_cols, "balance", "create_time"
     )
     return a.unionByName(e)

@@ -106,15 +106,15 @@ WHERE len(list_distinct(list_concat(legacy_exchanges, CASE WHEN o.exchange IS NU
 
 def latest_balance_per_address(address_snapshots: DataFrame) -> DataFrame:
     """Newest usable balance per address and coin, however old."""
-    return latest_rows(address_observations(address_snapshots), ["address", "coin"]).select(
+    return latest_rows(address_observations(address_snapshots, usable_only=False), ["address", "coin"], usable="balance").select(
         "address", "coin", "balance", "create_time", "seq"
     )
 
 
 def daily_close_per_address(address_snapshots: DataFrame) -> DataFrame:
     """Last usable balance per address, coin and UTC day."""
-    obs = address_observations(address_snapshots).withColumn("date", F.to_date("create_time"))
-    return latest_rows(obs, ["address", "coin", "date"]).select(
+    obs = address_observations(address_snapshots, usable_only=False).withColumn("date", F.to_date("create_time"))
+    return latest_rows(obs, ["address", "coin", "date"], usable="balance").select(
         "address", "coin", "date", "balance", "create_time", "seq"
     )
 

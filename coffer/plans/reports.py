@@ -161,8 +161,8 @@ def current_reserves(
     uses unrounded balances and is rounded half-even to cents at the end.
     """
     closes = attributed_closes(
-        address_observations(address_snapshots),
-        exchange_observations(exchange_snapshots),
+        address_observations(address_snapshots, usable_only=False),
+        exchange_observations(exchange_snapshots, usable_only=False),
         address_owners(wallet_registry),
     )
     wide = pivot_coins(exchange_totals(closes), ["exchange"])
@@ -206,8 +206,8 @@ def weekly_reserves(wallet_registry: DataFrame, address_snapshots: DataFrame, ex
     """Closing reserves per exchange and Sunday-start week (weeks split at New Year)."""
     buckets = ["year", "week"]
     closes = attributed_closes(
-        address_observations(address_snapshots),
-        exchange_observations(exchange_snapshots),
+        address_observations(address_snapshots, usable_only=False),
+        exchange_observations(exchange_snapshots, usable_only=False),
         address_owners(wallet_registry),
         _add_week,
         buckets,
@@ -258,8 +258,8 @@ def weekly_change(
         return df.withColumn("period", F.when(F.to_date("create_time") < to_start, F.lit("from")).otherwise(F.lit("to")))
 
     closes = attributed_closes(
-        address_observations(in_range(address_snapshots)),
-        exchange_observations(in_range(exchange_snapshots)),
+        address_observations(in_range(address_snapshots), usable_only=False),
+        exchange_observations(in_range(exchange_snapshots), usable_only=False),
         address_owners(wallet_registry),
         add_period,
         ["period"],
@@ -322,7 +322,8 @@ def daily_closing_totals(
         addr = addr.where(F.col("create_time") >= start)
         exch = exch.where(F.col("create_time") >= start)
     closes = attributed_closes(
-        address_observations(addr), exchange_observations(exch), address_owners(wallet_registry), with_day, ["date"]
+        address_observations(addr, usable_only=False), exchange_observations(exch, usable_only=False), address_owners(wallet_registry),
+        with_day, ["date"],
     )
     return exchange_totals(closes, ["date"])
 
@@ -403,8 +404,8 @@ def _newest_day_rows(df: DataFrame) -> DataFrame:
 def latest_day_reserves(wallet_registry: DataFrame, address_snapshots: DataFrame, exchange_snapshots: DataFrame) -> DataFrame:
     """Reserves from each fact table's newest day only; addresses not seen that day drop out."""
     closes = attributed_closes(
-        address_observations(_newest_day_rows(address_snapshots)),
-        exchange_observations(_newest_day_rows(exchange_snapshots)),
+        address_observations(_newest_day_rows(address_snapshots), usable_only=False),
+        exchange_observations(_newest_day_rows(exchange_snapshots), usable_only=False),
         address_owners(wallet_registry),
     )
     wide = pivot_coins(exchange_totals(closes), ["exchange"])
