@@ -21,7 +21,7 @@ from coffer.operators.registry import (
     replace_registry,
     upsert_registry,
 )
-from coffer.sinks.files import append_by_day
+from coffer.sinks.files import append_by_day, read_back
 from coffer.sinks.workspace import materialize, new_location
 from coffer.sources.tables import Tables
 
@@ -124,7 +124,7 @@ def run_migrate_legacy_balances(spark: SparkSession, root: str) -> DataFrame:
     target = new_location(spark, "address_balances")
     append_by_day(good, target)
     rejects.write.parquet(new_location(spark, "legacy_balance_rejects"))
-    return spark.read.parquet(target).drop("day")
+    return read_back(spark, target, good.schema)
 
 
 def _merge_job(spark: SparkSession, root: str, as_of: str, merge) -> DataFrame:

@@ -18,7 +18,7 @@ from coffer.operators import captures as X
 from coffer.operators.holdings import latest_rows
 from coffer.operators.identity import alias_lookup, canonical_name
 from coffer.operators.registry import REGISTRY_COLUMNS, current_registry, restate_days, typed_exchange_rows
-from coffer.sinks.files import append_by_day, overwrite_days
+from coffer.sinks.files import append_by_day, overwrite_days, read_back
 from coffer.sinks.workspace import materialize, new_location
 from coffer.sources.tables import Tables
 
@@ -182,7 +182,7 @@ def run_ingest_address_balances(spark: SparkSession, root: str) -> DataFrame:
     target = new_location(spark, "address_balances")
     append_by_day(rows, target)
     rejects.write.parquet(new_location(spark, "account_rejects"))
-    return spark.read.parquet(target).drop("day")
+    return read_back(spark, target, rows.schema)
 
 
 # ---------------------------------------------------------------- label searches
@@ -300,7 +300,7 @@ def run_rich_list_balances(spark: SparkSession, root: str) -> DataFrame:
     rows = rich_list_balances(t.captures, t.venue_aliases)
     target = new_location(spark, "address_balances")
     append_by_day(rows, target)
-    return spark.read.parquet(target).drop("day")
+    return read_back(spark, target, rows.schema)
 
 
 def run_rich_list_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -389,7 +389,7 @@ def run_ingest_entity_balances(spark: SparkSession, root: str, as_of: str = "202
     target = new_location(spark, "exchange_balances")
     append_by_day(rows, target)
     rejects.write.parquet(new_location(spark, "feed_rejects"))
-    return spark.read.parquet(target).drop("day")
+    return read_back(spark, target, rows.schema)
 
 
 def backfill_entity_balances(captures: DataFrame, venue_aliases: DataFrame, as_of: str, days: int = 42) -> DataFrame:
@@ -428,8 +428,9 @@ def run_backfill_entity_balances(spark: SparkSession, root: str, as_of: str = "2
     t = Tables(spark, root)
     restated = materialize(spark, backfill_entity_balances(t.captures, t.venue_aliases, as_of, days), "restated_days")
     table = new_location(spark, "exchange_balances")
-    append_by_day(typed_exchange_rows(t.exchange_snapshots), table)
-    current = spark.read.parquet(table)
+    stored = typed_exchange_rows(t.exchange_snapshots)
+    append_by_day(stored, table)
+    current = read_back(spark, table, stored.schema, partition="day")
     touched = restated.select(F.col("date").alias("day")).distinct()
     affected = current.join(touched, "day", "left_semi").drop("day")
     batch = restated.select(
@@ -495,8 +496,9 @@ def run_backfill_address_history(
         F.lit(None).cast("bigint").alias("seq"),
     )
     table = new_location(spark, "address_balances")
-    append_by_day(typed_address_rows(t.address_snapshots), table)
-    current = spark.read.parquet(table)
+    stored = typed_address_rows(t.address_snapshots)
+    append_by_day(stored, table)
+    current = read_back(spark, table, stored.schema, partition="day")
     touched = incoming.select(F.to_date("create_time").alias("day")).distinct()
     affected = current.join(touched, "day", "left_semi").drop("day")
     merged = upsert_observations(affected, incoming).withColumn("day", F.to_date("create_time"))

@@ -29,7 +29,7 @@ from coffer.operators.holdings import (
     with_day,
 )
 from coffer.operators.prices import daily_usd_prices
-from coffer.sinks.files import write_prices_csv, write_report_csv
+from coffer.sinks.files import read_back, write_prices_csv, write_report_csv
 from coffer.sinks.workspace import materialize, new_location
 from coffer.sources.tables import Tables
 
@@ -433,7 +433,7 @@ def run_materialize_daily_balances(spark: SparkSession, root: str, target: str |
     daily = materialize_daily_balances(t.wallet_registry, t.address_snapshots, t.exchange_snapshots)
     path = target or new_location(spark, "daily_balances")
     daily.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
-    return spark.read.parquet(path).select("exchange", "coin", "balance", F.col("date").cast("date"))
+    return read_back(spark, path, daily.schema)
 
 
 def with_previous(df: DataFrame, keys: list[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 
 
 def write_report_csv(report: DataFrame, columns: Sequence[str], path: str, order_by: Sequence[str]) -> str:
@@ -61,3 +61,19 @@ def overwrite_days(df: DataFrame, path: str, day_col: str = "day") -> str:
         .parquet(path)
     )
     return path
+
+
+def read_back(spark, path: str, schema: StructType, partition: str | None = None) -> DataFrame:
+    """Read a table this job wrote, with the schema it was written with.
+
+    An empty result writes no data files, so nothing can be inferred from the
+    folder; the explicit schema makes an empty table read back as empty.
+    ``partition`` names a date partition column to keep (by default the
+    ``day`` partition column is dropped).
+    """
+    fields = list(schema.fields)
+    if partition and partition not in schema.fieldNames():
+        fields.append(StructField(partition, DateType(), True))
+    names = [f.name for f in fields]
+    full = StructType(fields + ([] if "day" in names else [StructField("day", DateType(), True)]))
+    return spark.read.schema(full).parquet(path).select(*names)
