@@ -461,3 +461,59 @@ def exchange_daily_changes(wallet_registry: DataFrame, address_snapshots: DataFr
 def run_exchange_daily_changes(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return exchange_daily_changes(t.wallet_registry, t.address_snapshots, t.exchange_snapshots)
+
+
+# ---------------------------------------------------------------- daily USD flows
+
+# Changes entering a valuation: at most 10**9 coins of one kind per exchange and day, so
+# change (27,18) times a price (10,2) is an exact decimal(38,20).
+FLOW_AMOUNT = "decimal(27,18)"
+
+
+def exchange_usd_flows(
+    wallet_registry: DataFrame, address_snapshots: DataFrame, exchange_snapshots: DataFrame, price_ticks: DataFrame
+) -> DataFrame:
+    """Net USD flow per exchange and day: each coin's change in daily closing reserves times that day's price.
+
+    A change is measured against the exchange's nearest earlier day with a
+    close for that coin, as in ``exchange_daily_changes``.  BTC and ETH are
+    valued at the day's highest-id tick rounded to cents, USDT at par; the flow
+    is null when a coin that moved has no price that day.
+    """
+    changes = exchange_daily_changes(wallet_registry, address_snapshots, exchange_snapshots).where(
+        F.col("change").isNotNull()
+    )
+    prices = daily_usd_prices(price_ticks).select(
+        F.col("base").alias("coin"), "date", rounded(F.col("usd_price"), 2).cast("decimal(10,2)").alias("price")
+    )
+    # one row per asset and calendar day: bounded by the length of the history, not by the data volume
+    valued = changes.join(F.broadcast(prices), ["coin", "date"], "left")
+    price = F.when(F.col("coin") == "USDT", F.lit(1).cast("decimal(10,2)")).otherwise(F.col("price"))
+    usd = F.col("change").cast(FLOW_AMOUNT) * price
+    unpriced = ((F.col("change") != 0) & price.isNull()).cast("int")
+    return valued.groupBy("exchange", "date").agg(
+        F.when(F.max(unpriced) == 1, F.lit(None)).otherwise(rounded(F.sum(F.coalesce(usd, F.lit(0))), 2)).alias("flow_usd"),
+        F.count("*").alias("coins"),
+    )
+
+
+def run_exchange_usd_flows(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return exchange_usd_flows(t.wallet_registry, t.address_snapshots, t.exchange_snapshots, t.price_ticks)
+
+
+# Net daily USD flow per exchange, as reference SQL for the tests.
+EXCHANGE_USD_FLOWS_SQL = f"""{_DAILY},
+prev AS (SELECT *, lag(balance) OVER (PARTITION BY exchange, coin ORDER BY date) AS previous_balance FROM daily),
+moves AS (SELECT exchange, coin, date, balance - previous_balance AS change FROM prev WHERE previous_balance IS NOT NULL),
+ticks AS (SELECT upper(trim(base)) AS base, CAST(make_timestamp(timestamp * 1000000) AS DATE) AS date, id, usd_price
+          FROM price_ticks),
+day_price AS (SELECT base AS coin, date, round_even(usd_price, 2) AS price FROM ticks
+              QUALIFY row_number() OVER (PARTITION BY base, date ORDER BY id DESC) = 1),
+valued AS (SELECT m.*, CASE WHEN m.coin = 'USDT' THEN 1 ELSE p.price END AS price
+           FROM moves m LEFT JOIN day_price p ON m.coin = p.coin AND m.date = p.date)
+SELECT exchange, date,
+       CASE WHEN bool_or(change <> 0 AND price IS NULL) THEN NULL
+            ELSE CAST(round_even(sum(coalesce(change * price, 0)), 2) AS DECIMAL(38,2)) END AS flow_usd,
+       CAST(count(*) AS BIGINT) AS coins
+FROM valued GROUP BY exchange, date"""
