@@ -517,3 +517,32 @@ SELECT exchange, date,
             ELSE CAST(round_even(sum(coalesce(change * price, 0)), 2) AS DECIMAL(38,2)) END AS flow_usd,
        CAST(count(*) AS BIGINT) AS coins
 FROM valued GROUP BY exchange, date"""
+
+
+# ---------------------------------------------------------------- reserve shares
+
+
+def reserve_shares(wallet_registry: DataFrame, address_snapshots: DataFrame, exchange_snapshots: DataFrame) -> DataFrame:
+    """Each exchange's share of all tracked reserves per coin and day, from daily closing balances.
+
+    ``total`` sums the closing balances of every exchange for that coin and
+    day, exactly; ``share`` is the ratio as a double (null when the total is
+    zero); ``position`` ranks the exchanges by balance, largest first, ties by
+    name.  The window holds one coin-day: its size is bounded by the number of
+    exchanges, however large the history.
+    """
+    daily = materialize_daily_balances(wallet_registry, address_snapshots, exchange_snapshots)
+    day = Window.partitionBy("coin", "date")
+    total = F.sum("balance").over(day).cast(AMOUNT)
+    with_total = daily.withColumn("total", total)
+    share = F.when(F.col("total") != 0, F.col("balance").cast("double") / F.col("total").cast("double"))
+    order = Window.partitionBy("coin", "date").orderBy(F.col("balance").desc(), F.col("exchange"))
+    return with_total.select(
+        "exchange", "coin", "date", "balance", "total", share.alias("share"),
+        F.row_number().over(order).alias("position"),
+    )
+
+
+def run_reserve_shares(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return reserve_shares(t.wallet_registry, t.address_snapshots, t.exchange_snapshots)
