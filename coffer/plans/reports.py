@@ -141,6 +141,12 @@ SELECT exchange, coin, date, balance, previous_date, previous_balance,
 FROM prev"""
 
 
+def _as_totals(closes: DataFrame) -> DataFrame:
+    """Closing rows in the shape ``pivot_coins`` sums: one aggregate per exchange and period,
+    with the per-coin sums taken inside it, instead of a per-coin aggregate followed by a pivot."""
+    return closes.withColumnRenamed("create_time", "update_time")
+
+
 def _reserve_columns() -> list:
     return [rounded(F.col(c), REPORT_SCALE[c]).alias(f"{c}_reserves") for c in ("BTC", "ETH", "USDT")]
 
@@ -165,7 +171,7 @@ def current_reserves(
         exchange_observations(exchange_snapshots, usable_only=False),
         address_owners(wallet_registry),
     )
-    wide = pivot_coins(exchange_totals(closes), ["exchange"])
+    wide = pivot_coins(_as_totals(closes), ["exchange"])
     total = value_of(F.col("BTC"), price_literal(btc_usd)) + value_of(F.col("ETH"), price_literal(eth_usd)) + F.col(
         "USDT"
     )
@@ -212,7 +218,7 @@ def weekly_reserves(wallet_registry: DataFrame, address_snapshots: DataFrame, ex
         _add_week,
         buckets,
     )
-    wide = pivot_coins(exchange_totals(closes, buckets), ["exchange", *buckets])
+    wide = pivot_coins(_as_totals(closes), ["exchange", *buckets])
     report = wide.select(
         F.col("exchange").alias("market"), "year", "week", *_reserve_columns(), "update_time"
     )
@@ -264,7 +270,7 @@ def weekly_change(
         add_period,
         ["period"],
     )
-    wide = pivot_coins(exchange_totals(closes, ["period"]), ["exchange", "period"])
+    wide = pivot_coins(_as_totals(closes), ["exchange", "period"])
     rounded_cols = [rounded(F.col(c), REPORT_SCALE[c]).alias(c) for c in ("BTC", "ETH", "USDT")]
     wide = wide.select("exchange", "period", *rounded_cols, "update_time")
     earlier = wide.where("period = 'from'").drop("period")
@@ -309,13 +315,13 @@ def run_weekly_change(spark: SparkSession, root: str, as_of: str = "2024-07-03 0
 # ---------------------------------------------------------------- daily history
 
 
-def daily_closing_totals(
+def daily_closes(
     wallet_registry: DataFrame,
     address_snapshots: DataFrame,
     exchange_snapshots: DataFrame,
     from_date: str | None = None,
 ) -> DataFrame:
-    """Long table ``(exchange, coin, date, balance, update_time)`` of daily closing sums, unrounded."""
+    """Closing rows ``(exchange, coin, date, balance, create_time)`` per day, from ``from_date`` on."""
     addr, exch = address_snapshots, exchange_snapshots
     if from_date is not None:
         start = ts_literal(f"{from_date} 00:00:00")
@@ -325,6 +331,17 @@ def daily_closing_totals(
         address_observations(addr, usable_only=False), exchange_observations(exch, usable_only=False), address_owners(wallet_registry),
         with_day, ["date"],
     )
+    return closes
+
+
+def daily_closing_totals(
+    wallet_registry: DataFrame,
+    address_snapshots: DataFrame,
+    exchange_snapshots: DataFrame,
+    from_date: str | None = None,
+) -> DataFrame:
+    """Long table ``(exchange, coin, date, balance, update_time)`` of daily closing sums, unrounded."""
+    closes = daily_closes(wallet_registry, address_snapshots, exchange_snapshots, from_date)
     return exchange_totals(closes, ["date"])
 
 
@@ -342,9 +359,11 @@ def daily_history(
     holds that coin.  Figures that round to zero are shown as null.
     """
     wide = pivot_coins(
-        daily_closing_totals(wallet_registry, address_snapshots, exchange_snapshots, from_date), ["exchange", "date"]
+        _as_totals(daily_closes(wallet_registry, address_snapshots, exchange_snapshots, from_date)), ["exchange", "date"]
     )
-    prices = daily_usd_prices(price_ticks).where(F.col("date") >= date_literal(from_date))
+    # the start date as epoch seconds, so the bound reaches the Parquet scan of the ticks
+    start = int(dt.datetime.fromisoformat(from_date).replace(tzinfo=dt.timezone.utc).timestamp())
+    prices = daily_usd_prices(price_ticks.where(F.col("timestamp") >= start)).where(F.col("date") >= date_literal(from_date))
     day_prices = prices.groupBy("date").agg(
         rounded(F.max(F.when(F.col("base") == "BTC", F.col("usd_price"))), 2).cast("decimal(15,2)").alias("btc_price"),
         rounded(F.max(F.when(F.col("base") == "ETH", F.col("usd_price"))), 2).cast("decimal(15,2)").alias("eth_price"),
@@ -408,7 +427,7 @@ def latest_day_reserves(wallet_registry: DataFrame, address_snapshots: DataFrame
         exchange_observations(_newest_day_rows(exchange_snapshots), usable_only=False),
         address_owners(wallet_registry),
     )
-    wide = pivot_coins(exchange_totals(closes), ["exchange"])
+    wide = pivot_coins(_as_totals(closes), ["exchange"])
     return wide.select("exchange", F.col("BTC").alias("btc"), F.col("USDT").alias("usdt"), F.col("ETH").alias("eth"))
 
 
