@@ -10,11 +10,14 @@ everything they write by the batch id.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from coffer.operators.holdings import address_observations, exchange_observations, latest_rows
 from coffer.plans.pipelines import ingest_address_balances
+from coffer.sinks.files import overwrite_days, read_back
 from coffer.sources.tables import SCHEMAS
 
 HORIZON_DAYS = 42
@@ -149,45 +152,53 @@ def stream_restate_days(spark: SparkSession, inbox: str, target: str, checkpoint
 
 # ---------------------------------------------------------------- latest balances
 
+LATEST_BUCKETS = 64
+_LATEST_SCHEMA = (
+    "address string, coin string, balance decimal(38,18), create_time timestamp_ntz, seq bigint, bucket int"
+)
 
-def stream_latest_balances(spark: SparkSession, inbox: str, target: str, checkpoint: str) -> DataFrame:
+
+def stream_latest_balances(
+    spark: SparkSession, inbox: str, target: str, checkpoint: str, buckets: int = LATEST_BUCKETS
+) -> DataFrame:
     """Keep the newest balance per address and coin as observations stream in, late ones included.
 
-    A streaming aggregate keeps one state row per key; each batch's updated
-    keys are merged into a new version of the table, named by the batch id,
-    so a replayed batch rewrites its own version only.
+    The stored table is the state: it holds one row per key, partitioned by a
+    hash bucket of the key.  Each micro-batch keeps its newest usable row per
+    key, then rewrites only the buckets its keys fall in, merging them with
+    the stored rows (greatest create_time, then seq).  The merge gives the same
+    table however often a batch is replayed, and no key is kept in streaming
+    state, so the job's memory does not grow with the number of addresses.
     """
-    obs = address_observations(_inbox(spark, inbox, "address_snapshots"))
-    newest = obs.groupBy("address", "coin").agg(
-        F.max_by(F.struct("balance", "create_time", "seq"), F.struct("create_time", "seq")).alias("v")
-    ).select("address", "coin", "v.balance", "v.create_time", "v.seq")
+    table = f"{target}/table"
+    schema = StructType.fromDDL(_LATEST_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versions = f"{target}/versions"
-        try:
-            done = [r[0] for r in spark.read.parquet(f"{target}/committed").where(F.col("batch_id") < batch_id).collect()]
-        except Exception:  # nothing committed yet
-            done = []
-        previous = max(done) if done else None
-        updates = batch
-        if previous is not None:
-            current = spark.read.parquet(f"{versions}/batch_id={previous}")
-            updates = latest_rows(current.unionByName(batch), ["address", "coin"])
-        updates.write.mode("overwrite").parquet(f"{versions}/batch_id={batch_id}")
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("overwrite").parquet(
-            f"{target}/committed/batch_id={batch_id}"
+        newest = latest_rows(batch, ["address", "coin"], usable="balance").select(
+            "address", "coin", "balance", "create_time", "seq",
+            F.pmod(F.xxhash64("address", "coin"), F.lit(buckets)).cast("int").alias("bucket"),
         )
+        try:
+            current = read_back(spark, table, schema, partition="bucket")
+        except AnalysisException:  # the first batch: no table yet
+            current = None
+        merged = newest
+        if current is not None:
+            # one row per bucket: small, and it lets the scan skip untouched buckets
+            touched = newest.select("bucket").distinct()
+            merged = latest_rows(current.join(F.broadcast(touched), "bucket", "left_semi").unionByName(newest),
+                                 ["address", "coin"])
+        # staged first: the batch reads the buckets it is about to overwrite
+        staged = f"{checkpoint}/staged/batch_id={batch_id}"
+        merged.write.mode("overwrite").parquet(staged)
+        overwrite_days(spark.read.schema(schema).parquet(staged), table, day_col="bucket")
 
     q = (
-        newest.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        address_observations(_inbox(spark, inbox, "address_snapshots"), usable_only=False)
+        .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{checkpoint}/stream")
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    last = spark.read.parquet(f"{target}/committed").agg(F.max("batch_id")).first()[0]
-    return spark.read.parquet(f"{target}/versions/batch_id={last}").select(
-        "address", "coin", "balance", "create_time", "seq"
-    )
-
+    return read_back(spark, table, schema).select("address", "coin", "balance", "create_time", "seq")
