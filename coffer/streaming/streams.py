@@ -98,6 +98,11 @@ def applicable_corrections(batch: DataFrame, prior_max_day) -> DataFrame:
     return applied.select("exchange", "coin", "date", "balance", "seq", "create_time")
 
 
+_RESTATED = StructType.fromDDL(
+    "exchange string, coin string, date date, balance decimal(38,18), seq bigint, create_time timestamp_ntz"
+)
+
+
 def stream_restate_days(spark: SparkSession, inbox: str, target: str, checkpoint: str) -> DataFrame:
     """Apply exchange-level corrections as they arrive, each replacing its exchange, coin and day.
 
@@ -109,9 +114,10 @@ def stream_restate_days(spark: SparkSession, inbox: str, target: str, checkpoint
 
     def prior_state(batch_id: int):
         try:
-            st = spark.read.parquet(state_dir).where(F.col("batch_id") < batch_id)
-        except Exception:  # no state written yet: the first batch
+            st = spark.read.schema("newest_day date, batch_id bigint").parquet(state_dir)
+        except AnalysisException:  # no state written yet: the first batch
             return None
+        st = st.where(F.col("batch_id") < batch_id)
         row = st.agg(F.max("newest_day")).first()
         return row[0] if row else None
 
@@ -126,8 +132,8 @@ def stream_restate_days(spark: SparkSession, inbox: str, target: str, checkpoint
         )
         staged = f"{checkpoint}/staged/batch_id={batch_id}"
         try:
-            current = spark.read.parquet(target)
-        except Exception:  # the table does not exist yet
+            current = read_back(spark, target, _RESTATED, partition="day")
+        except AnalysisException:  # the table does not exist yet
             current = None
         if current is not None:
             touched = applied.select(F.col("date").alias("day")).distinct()
@@ -136,7 +142,7 @@ def stream_restate_days(spark: SparkSession, inbox: str, target: str, checkpoint
         else:
             merged = applied
         merged.withColumn("day", F.col("date")).write.mode("overwrite").parquet(staged)
-        out = spark.read.parquet(staged)
+        out = read_back(spark, staged, _RESTATED, partition="day")
         out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(target)
 
     q = (
@@ -147,7 +153,7 @@ def stream_restate_days(spark: SparkSession, inbox: str, target: str, checkpoint
         .start()
     )
     _run(q)
-    return spark.read.parquet(target).select("exchange", "coin", "date", "balance", "seq", "create_time")
+    return read_back(spark, target, _RESTATED).select("exchange", "coin", "date", "balance", "seq", "create_time")
 
 
 # ---------------------------------------------------------------- latest balances
