@@ -13,7 +13,16 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+)
 
 from coffer.operators.holdings import address_observations, exchange_observations, latest_rows
 from coffer.plans.pipelines import ingest_address_balances
@@ -98,9 +107,11 @@ def applicable_corrections(batch: DataFrame, prior_max_day) -> DataFrame:
     return applied.select("exchange", "coin", "date", "balance", "seq", "create_time")
 
 
-_RESTATED = StructType.fromDDL(
-    "exchange string, coin string, date date, balance decimal(38,18), seq bigint, create_time timestamp_ntz"
-)
+_RESTATED = StructType([
+    StructField("exchange", StringType()), StructField("coin", StringType()), StructField("date", DateType()),
+    StructField("balance", DecimalType(38, 18)), StructField("seq", LongType()),
+    StructField("create_time", TimestampNTZType()),
+])
 
 
 def stream_restate_days(spark: SparkSession, inbox: str, target: str, checkpoint: str) -> DataFrame:
@@ -159,9 +170,11 @@ def stream_restate_days(spark: SparkSession, inbox: str, target: str, checkpoint
 # ---------------------------------------------------------------- latest balances
 
 LATEST_BUCKETS = 64
-_LATEST_SCHEMA = (
-    "address string, coin string, balance decimal(38,18), create_time timestamp_ntz, seq bigint, bucket int"
-)
+_LATEST = StructType([
+    StructField("address", StringType()), StructField("coin", StringType()),
+    StructField("balance", DecimalType(38, 18)), StructField("create_time", TimestampNTZType()),
+    StructField("seq", LongType()), StructField("bucket", IntegerType()),
+])
 
 
 def stream_latest_balances(
@@ -177,7 +190,7 @@ def stream_latest_balances(
     state, so the job's memory does not grow with the number of addresses.
     """
     table = f"{target}/table"
-    schema = StructType.fromDDL(_LATEST_SCHEMA)
+    schema = _LATEST
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         newest = latest_rows(batch, ["address", "coin"], usable="balance").select(
