@@ -328,7 +328,8 @@ CHART_SERIES = {"ETH": ("plotData", 1), "USDT": ("plotData2ab", 6)}
 
 
 def _series_text(body: Column, var: str) -> Column:
-    return F.regexp_extract(body, rf"(?s)\b{var}\s*=\s*eval\(\s*\[(.*)", 1)
+    """The items of ``var = eval([...])``, up to the ``])`` that closes that array only."""
+    return F.regexp_extract(body, rf"(?s)\b{var}\s*=\s*eval\(\s*\[(.*?)\]\s*\)", 1)
 
 
 def extract_chart_series(captures: DataFrame) -> DataFrame:

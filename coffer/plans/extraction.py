@@ -130,8 +130,8 @@ FROM (SELECT *, unnest(range(len(items))) AS p FROM (
   SELECT seq, fetched_at, {ad('address')} AS address, {co('coin')} AS coin,
          CASE {co('coin')} WHEN 'ETH' THEN 1 WHEN 'USDT' THEN 6 END AS pick,
          regexp_extract_all(
-           regexp_extract(body, CASE {co('coin')} WHEN 'ETH' THEN '(?s)\\bplotData\\s*=\\s*eval\\(\\s*\\[(.*)'
-                                                WHEN 'USDT' THEN '(?s)\\bplotData2ab\\s*=\\s*eval\\(\\s*\\[(.*)' END, 1),
+           regexp_extract(body, CASE {co('coin')} WHEN 'ETH' THEN '(?s)\\bplotData\\s*=\\s*eval\\(\\s*\\[(.*?)\\]\\s*\\)'
+                                                WHEN 'USDT' THEN '(?s)\\bplotData2ab\\s*=\\s*eval\\(\\s*\\[(.*?)\\]\\s*\\)' END, 1),
            '\\[\\s*(Date\\.UTC\\([^\\]\\[]*)\\]', 1) AS items
   FROM captures WHERE kind = 'chart' AND status = 200 AND body IS NOT NULL) WHERE items IS NOT NULL)"""
 

@@ -111,6 +111,19 @@ def test_chart_series(spark):
     ]
 
 
+def test_chart_series_stay_apart_on_one_page(spark):
+    both = (
+        "<script>var plotData = eval([[Date.UTC(2024,0,1),1,9]]);"
+        "var plotData2ab = eval([[Date.UTC(2024,0,2),1,2,3,4,5,7],]);</script>"
+    )
+    df = captures(spark, [
+        {"kind": "chart", "coin": "ETH", "address": "0xab", "body": both},
+        {"kind": "chart", "coin": "USDT", "address": "0xab", "body": both},
+    ])
+    got = sorted((r.coin, r.date, r.balance) for r in X.extract_chart_series(df).collect())
+    assert got == [("ETH", dt.date(2024, 1, 1), Decimal("1")), ("USDT", dt.date(2024, 1, 2), Decimal("7"))]
+
+
 def test_deposit_dialects(spark):
     df = captures(spark, [
         {"kind": "deposit", "exchange": "A", "coin": "USDT", "body": '{"success": true, "address": "a1"}'},
