@@ -20,6 +20,7 @@ from __future__ import annotations
 import base64
 import os
 import struct
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
@@ -36,7 +37,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Bytes as letters: one code point each, from here on.
 LETTER_OF = {byte: 0x4E00 + byte for byte in range(256)}
 #: A worker forgets its remembered parts when they are this many.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 
 
 def ranked_tokens(vocabulary: bytes) -> list[bytes]:
@@ -83,31 +84,42 @@ def bpe_model(tokens: list[bytes]) -> bytes:
 class PartEncoder(dict):
     """Packed ids of text parts, encoded when first asked for."""
 
-    def __init__(self, tokens: list[bytes]):
-        self.tokens = tokens
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=bpe_model(tokens))
-        self.whole = {token: i for i, token in enumerate(tokens)}
+    def __init__(self, encode_part: Callable[[str], list[int]]):
+        self.encode_part = encode_part
         self.split = regex.compile(PATTERN).findall
 
     def __missing__(self, part: str) -> bytes:
-        token = part.encode()
-        if token in self.whole:
-            ids = [self.whole[token]]
-        else:
-            ids = [i - 1 for i in self.model.encode(_as_letters(token))]
+        ids = self.encode_part(part)
         self[part] = packed = struct.pack(f"<{len(ids)}I", *ids)
         return packed
 
     def encode(self, text: str) -> bytes:
         if len(self) > REMEMBERED:
             self.clear()
-        return b"".join(map(self.__getitem__, self.split(text)))
+        return b"".join([self[part] for part in self.split(text)])
+
+
+def sentencepiece_encoder(tokens: list[bytes]) -> PartEncoder:
+    """An encoder by a sentencepiece model of a ranked vocabulary; parts that are tokens stay whole."""
+    model = sentencepiece.SentencePieceProcessor(model_proto=bpe_model(tokens))
+    whole = {token: [i] for i, token in enumerate(tokens)}
+
+    def encode_part(part: str) -> list[int]:
+        part = part.encode()
+        return whole.get(part) or [i - 1 for i in model.encode(_as_letters(part))]
+
+    return PartEncoder(encode_part)
 
 
 @cache
 def _encoder(vocabulary: bytes) -> PartEncoder:
     """One encoder for each Python worker, kept between its tasks."""
-    return PartEncoder(ranked_tokens(vocabulary))
+    return sentencepiece_encoder(_tokens(vocabulary))
+
+
+@cache
+def _tokens(vocabulary: bytes) -> list[bytes]:
+    return ranked_tokens(vocabulary)
 
 
 def encode(text: Column, vocabulary: bytes) -> Column:
@@ -126,7 +138,7 @@ def decode(ids: Column, vocabulary: bytes) -> Column:
 
     @F.arrow_udf("binary")
     def texts(packed: pa.Array) -> pa.Array:
-        token = _encoder(vocabulary).tokens.__getitem__
+        token = _tokens(vocabulary).__getitem__
         return pa.array([b"".join(map(token, np.frombuffer(p.as_py(), "<u4").tolist())) for p in packed], pa.binary())
 
     return texts(ids)
