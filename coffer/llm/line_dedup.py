@@ -51,8 +51,6 @@ def line_chunks(docs: DataFrame, min_chars: int, long_line: int) -> DataFrame:
 
     Chunks are left out below ``min_chars`` characters, those of one line below ``long_line``.
     """
-    hashes = F.transform(_lines(F.col("doc.text")), lambda line: F.xxhash64(line))
-
     def pair(first: Column) -> Column:
         """The hash rolled over the line at ``first`` and the next one, 0 outside the text."""
         return F.coalesce(F.get("hashes", first).bitwiseXOR(F.shiftleft(F.get("hashes", first + 1), 1)), F.lit(0))
@@ -70,16 +68,27 @@ def line_chunks(docs: DataFrame, min_chars: int, long_line: int) -> DataFrame:
             s.alias("start"), (F.coalesce(F.get("starts", k + chunks), F.size("hashes")) - s).alias("length")
         ))
 
-    text = _text_of(_lines(F.col("doc.text")), F.col("start"), F.col("length"))
+    spans = F.array_distinct(F.concat(upto(1), upto(2)))
+    chunks = F.transform("spans", lambda c: F.struct(
+        c["start"].alias("start"),
+        c["length"].alias("length"),
+        F.xxhash64(F.slice("hashes", c["start"] + 1, c["length"])).alias("chunk"),
+        F.aggregate(F.slice("sizes", c["start"] + 1, c["length"]), F.lit(0), lambda a, n: a + n).alias("chars"),
+    ))
     return (
         _keyed(docs.select("doc_id", "text"))
         .where("doc.text is not null")
-        .withColumn("hashes", hashes)
+        .withColumn("lines", _lines(F.col("doc.text")))
+        .select(
+            "doc.doc_id", "key", "key2",
+            F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
+            F.transform("lines", lambda line: F.length(line)).alias("sizes"),
+        )
         .withColumn("starts", starts)
-        .select("doc", "key", "key2", "hashes", F.inline(F.array_distinct(F.concat(upto(1), upto(2)))))
-        .withColumn("chunk", F.xxhash64(F.slice("hashes", F.col("start") + 1, F.col("length"))))
-        .where(F.length(text) >= F.when(F.col("length") > 1, min_chars).otherwise(long_line))
-        .select("doc.doc_id", "key", "key2", "start", "length", "chunk")
+        .withColumn("spans", spans)
+        .select("doc_id", "key", "key2", F.inline(chunks))
+        .where(F.col("chars") >= F.when(F.col("length") > 1, min_chars).otherwise(long_line))
+        .drop("chars")
     )
 
 
