@@ -29,17 +29,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coffer.llm.tables import corpus_table
+from coffer.sinks.workspace import materialize
 
 SPACE = " \t\n\x0b\f\r"
 SYMBOLS = r"[#*$%&|<>]"
-#: Characters beside letters and digits, by class; white space is not counted.
-CLASSES = {
-    "capital": r"\p{Lu}",
-    "sentence": r"[.,;:!?'\"()\-‐-—‘-”«»¿¡]",
-    "other": r"[^\p{L}\p{M}\p{N}\s.,;:!?'\"()\-‐-—‘-”«»¿¡]",
-}
+#: What is left of a text for counting: capitals, punctuation and symbols.
+MARKS = r"[^\p{Lu}\p{P}\p{S}]+"
+#: Classes of these; the other characters of a text are its plain ones.
+CLASSES = {"capital": r"\p{Lu}", "sentence": r"[.,;:!?'\"()\-‐-—‘-”«»¿¡]"}
 #: A language's commonest words fall into bands that end at these ranks.
 BANDS = (4, 16, 64)
+#: Longer words, in bytes, don't count as common in any language.
+COMMON_BYTES = 12
 #: Length of the word windows in which repetition is looked for.
 WINDOW = 5
 
@@ -65,19 +66,26 @@ class LanguageReference:
     words: tuple[tuple[str, ...], ...]
 
 
-def _measured(docs: DataFrame) -> DataFrame:
-    """``docs`` as one column ``doc``, with words, lines and character classes beside it."""
-    text = F.col("doc.text")
+def _words(text: Column) -> Column:
     trimmed = F.btrim(text, F.lit(SPACE))
-    words = F.when(F.length(trimmed) > 0, F.split(trimmed, r"[\x20\x09-\x0D]+")).otherwise(F.array().cast("array<string>"))
-    counts = {name: F.coalesce(F.regexp_count(text, F.lit(chars)), F.lit(0)) for name, chars in CLASSES.items()}
+    return F.when(F.length(trimmed) > 0, F.split(trimmed, r"[\x20\x09-\x0D]+"))
+
+
+def _with_classes(docs: DataFrame, text: str) -> DataFrame:
+    """Add marks (the characters that are neither plain nor white space) and classes, the shares of the classes.
+
+    The classes are plain characters, those of CLASSES in order, and other marks.
+    """
+    chars = F.greatest(F.length(text), F.lit(1))
+    counts = [F.regexp_count("marks", F.lit(c)) for c in CLASSES.values()]
     return (
-        docs.select(F.struct("*").alias("doc"))
-        .withColumn("words", words)
-        .withColumn("n_words", F.size("words").cast("long"))
-        .withColumn("word_chars", F.length(F.array_join("words", "")).cast("long"))
-        .withColumns(counts)
-        .withColumn("plain", F.greatest(F.col("word_chars") - sum(F.col(c) for c in CLASSES), F.lit(0)))
+        docs.withColumn("marks", F.coalesce(F.regexp_replace(text, MARKS, ""), F.lit("")))
+        .withColumn("counts", F.array(*counts))
+        .withColumn("classes", F.concat(
+            F.array(1 - F.length("marks") / chars),
+            F.transform("counts", lambda n: n / chars),
+            F.array((F.length("marks") - F.aggregate("counts", F.lit(0), lambda a, n: a + n)) / chars),
+        ))
     )
 
 
@@ -86,25 +94,27 @@ def language_references(docs: DataFrame) -> list[LanguageReference]:
 
     The driver gets one row per language, with the words of the bands.
     """
-    measured = _measured(docs.select("text", "lang")).withColumn("lang", F.col("doc.lang"))
-    names = ("plain", *CLASSES)
-    shares = F.array(*[F.percentile_approx(F.col(c) / F.col("word_chars"), 0.5, 1000) for c in names])
-    totals = measured.where("word_chars > 0").groupBy("lang").agg(shares.alias("classes"), F.sum("n_words").alias("words"))
-    totals = {r["lang"]: r for r in totals.collect()}
-
-    counts = measured.select("lang", F.explode("words").alias("word")).groupBy("lang", "word").count()
+    texts = docs.select("lang", "text").where(F.length("text") > 0)
+    medians = F.array(*[F.percentile_approx(F.get("classes", F.lit(i)), 0.5, 1000) for i in range(len(CLASSES) + 2)])
+    classes = _with_classes(texts, "text").groupBy("lang").agg(medians.alias("classes"))
+    classes = {r["lang"]: r["classes"] for r in classes.collect()}
+
+    word = F.when(F.octet_length("word") <= COMMON_BYTES, F.col("word")).alias("word")
+    counts = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", word).count()
+    counts = materialize(docs.sparkSession, counts, "word-counts")
+    totals = {r["lang"]: r["total"] for r in counts.groupBy("lang").agg(F.sum("count").alias("total")).collect()}
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = counts.withColumn("rank", rank).where(F.col("rank") <= BANDS[-1])
-    ranked: dict[str | None, list] = {}
+    common = counts.where("word is not null").withColumn("rank", rank).where(F.col("rank") <= BANDS[-1])
+    ranked: dict[str | None, list] = {lang: [] for lang in totals}
     for row in common.orderBy("lang", "rank").collect():
-        ranked.setdefault(row["lang"], []).append(row)
+        ranked[row["lang"]].append(row)
 
     references = {}
     for lang, rows in ranked.items():
         cuts = [rows[a:b] for a, b in zip((0, *BANDS), BANDS)]
-        bands = [sum(r["count"] for r in cut) / totals[lang]["words"] for cut in cuts]
+        bands = [sum(r["count"] for r in cut) / totals[lang] for cut in cuts]
         references[lang] = LanguageReference(
-            tuple(share / sum(totals[lang]["classes"]) for share in totals[lang]["classes"]),
+            tuple(share / sum(classes[lang]) for share in classes[lang]),
             (*bands, max(0.0, 1 - sum(bands))),
             tuple(tuple(r["word"] for r in cut) for cut in cuts),
         )
@@ -157,11 +167,14 @@ def _count_of(words: str, wanted: tuple[str, ...]) -> Column:
 
 def judge(docs: DataFrame, references: list[LanguageReference], limits: Limits = Limits()) -> DataFrame:
     """Measures and verdict of every document, beside the document itself in column ``doc``."""
-    measured = repeated_words(_measured(docs))
+    words = F.coalesce(_words(F.col("doc.text")), F.array().cast("array<string>"))
+    measured = repeated_words(docs.select(F.struct("*").alias("doc")).withColumn("words", words))
+    measured = _with_classes(measured, "doc.text")
     lines = F.filter(F.split("doc.text", "\n"), lambda line: F.length(F.btrim(line, F.lit(SPACE))) > 0)
     measured = measured.withColumn("lines", lines)
-    measured = measured.withColumns({
-        "n_symbols": F.coalesce(F.regexp_count("doc.text", F.lit(SYMBOLS)), F.lit(0)).cast("long"),
+    measured = measured.withColumn("n_words", F.size("words").cast("long")).withColumns({
+        "word_chars": F.length(F.array_join("words", "")).cast("long"),
+        "n_symbols": F.regexp_count("marks", F.lit(SYMBOLS)).cast("long"),
         "n_dup_lines": F.coalesce(F.size("lines") - F.size(F.array_distinct("lines")), F.lit(0)).cast("long"),
         "base_failed": (F.col("n_words") < limits.min_words)
         | (100 * F.col("n_repeat_words") > limits.max_repeated_percent * F.col("n_words")),
@@ -170,8 +183,8 @@ def judge(docs: DataFrame, references: list[LanguageReference], limits: Limits =
     # the words that are common in any language are picked out once, then counted by band
     known = sorted({w for r in references for band in r.words for w in band})
     measured = measured.withColumn("common", F.filter("words", lambda w: w.isin(known)))
-    chars, words = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
-    class_shares = [F.col(c) / chars for c in ("plain", *CLASSES)]
+    words = F.greatest("n_words", F.lit(1))
+    class_shares = [F.get("classes", F.lit(i)) for i in range(len(CLASSES) + 2)]
     measured = measured.withColumns({
         f"bands_{k}": F.array(*[_count_of("common", band) / words for band in r.words]) for k, r in enumerate(references)
     })
