@@ -8,7 +8,7 @@ ranks as scores, gives the same tokens.  That model is serialised here straight
 vocabulary, with a normaliser that changes nothing.
 
 Texts are cut by the vocabulary's split pattern, and each part is encoded by itself.
-Parts recur, so every Python worker remembers a bounded number of them.
+Parts recur, so every Python worker remembers the ids of a bounded number of them.
 Ids are packed as little-endian unsigned 32-bit integers.
 
 Defined cases: a null text is encoded like an empty one, to no ids; special
@@ -34,8 +34,6 @@ from coffer.llm.tables import corpus_table
 
 #: How the vocabulary splits texts before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes as letters: one code point each, from here on.
-LETTER_OF = {byte: 0x4E00 + byte for byte in range(256)}
 #: A worker forgets its remembered parts when they are this many.
 REMEMBERED = 1 << 19
 
@@ -64,7 +62,8 @@ def _field(number: int, value: bytes | int | float) -> bytes:
 
 
 def _as_letters(token: bytes) -> str:
-    return token.decode("latin-1").translate(LETTER_OF)
+    """Bytes as the letters of the same code points, but for zero, which would end a string."""
+    return token.decode("latin-1").replace("\0", "\u0100")
 
 
 def bpe_model(tokens: list[bytes]) -> bytes:
@@ -81,34 +80,36 @@ def bpe_model(tokens: list[bytes]) -> bytes:
     return b"".join(_field(1, p) for p in pieces) + _field(2, _field(3, 2)) + _field(3, normaliser)
 
 
-class PartEncoder(dict):
-    """Packed ids of text parts, encoded when first asked for."""
+class PartEncoder:
+    """Packs the ids of texts part by part, and remembers those of the parts."""
 
-    def __init__(self, encode_part: Callable[[str], list[int]]):
-        self.encode_part = encode_part
+    def __init__(self, encode_parts: Callable[[list[str]], list[bytes]]):
+        self.encode_parts = encode_parts
         self.split = regex.compile(PATTERN).findall
-
-    def __missing__(self, part: str) -> bytes:
-        ids = self.encode_part(part)
-        self[part] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        return packed
+        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        if len(self) > REMEMBERED:
-            self.clear()
-        return b"".join([self[part] for part in self.split(text)])
+        parts = self.split(text)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        if new := list(set(parts).difference(self.known)):
+            self.known.update(zip(new, self.encode_parts(new)))
+        return b"".join(map(self.known.__getitem__, parts))
 
 
 def sentencepiece_encoder(tokens: list[bytes]) -> PartEncoder:
     """An encoder by a sentencepiece model of a ranked vocabulary; parts that are tokens stay whole."""
     model = sentencepiece.SentencePieceProcessor(model_proto=bpe_model(tokens))
-    whole = {token: [i] for i, token in enumerate(tokens)}
+    whole = {_as_letters(token): [i + 1] for i, token in enumerate(tokens)}
 
-    def encode_part(part: str) -> list[int]:
-        part = part.encode()
-        return whole.get(part) or [i - 1 for i in model.encode(_as_letters(part))]
+    def encode_parts(parts: list[str]) -> list[bytes]:
+        letters = [_as_letters(part.encode()) for part in parts]
+        ids = [whole.get(word) or found for word, found in zip(letters, model.encode(letters, num_threads=1))]
+        ends = np.cumsum([4 * len(i) for i in ids]).tolist()
+        packed = (np.array([i for part in ids for i in part], "<u4") - 1).astype("<u4").tobytes()
+        return [packed[a:b] for a, b in zip([0, *ends], ends)]
 
-    return PartEncoder(encode_part)
+    return PartEncoder(encode_parts)
 
 
 @cache

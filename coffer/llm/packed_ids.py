@@ -62,13 +62,39 @@ def unpack(fields: bytes, width: int, start: int, end: int) -> np.ndarray:
     return out.view("<u4").ravel()
 
 
+def tokenizer_encoder(model: Tokenizer) -> PartEncoder:
+    """An encoder by a byte-level tokenizer, which gets all new parts of a text at once.
+
+    Parts of a space and a word are encoded in one string, as they are cut apart
+    there anyway; the lengths of the tokens tell where each one ends.
+    """
+    sizes = np.zeros(model.get_vocab_size(), np.int64)
+    for token, i in model.get_vocab().items():
+        sizes[i] = len(token)  # byte-level tokens have a letter for each byte
+
+    def encode_parts(parts: list[str]) -> list[bytes]:
+        joined = [p for p in parts if p[0] == " " and p[1:].isalpha()]
+        others = [p for p in parts if not (p[0] == " " and p[1:].isalpha())]
+        found = {}
+        if joined:
+            ids = np.array(model.encode("".join(joined), add_special_tokens=False).ids, "<u4")
+            ends = np.cumsum([len(p.encode()) for p in joined])
+            cuts = (np.searchsorted(np.cumsum(sizes[ids]), ends) * 4 + 4).tolist()
+            packed = ids.tobytes()
+            found = {p: packed[a:b] for p, a, b in zip(joined, [0, *cuts], cuts)}
+        for p in others:
+            found[p] = np.array(model.encode(p, add_special_tokens=False).ids, "<u4").tobytes()
+        return [found[p] for p in parts]
+
+    return PartEncoder(encode_parts)
+
+
 @cache
 def _encoder(tokenizer: str) -> tuple[PartEncoder, int]:
     """The encoder of a tokenizer's description, and the bits that its ids need."""
     model = Tokenizer.from_str(tokenizer)
     model.encode_special_tokens = True
-    encoder = PartEncoder(lambda part: model.encode(part, add_special_tokens=False).ids)
-    return encoder, max(1, (model.get_vocab_size() - 1).bit_length())
+    return tokenizer_encoder(model), max(1, (model.get_vocab_size() - 1).bit_length())
 
 
 def write_packed(docs: DataFrame, tokenizer: str, path: str, end_id: int = 0) -> None:
