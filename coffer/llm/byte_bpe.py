@@ -131,7 +131,8 @@ def encode(text: Column, vocabulary: bytes) -> Column:
         encoder = _encoder(vocabulary)
         return pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
 
-    return ids(text)
+    # else each column made from the ids would encode the texts again
+    return ids.asNondeterministic()(text)
 
 
 def decode(ids: Column, vocabulary: bytes) -> Column:
