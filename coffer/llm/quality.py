@@ -209,7 +209,9 @@ def judge(docs: DataFrame, references: list[LanguageReference], limits: Limits =
 
 def keep_good_documents(docs: DataFrame, limits: Limits = Limits()) -> DataFrame:
     """The documents that pass all rules, with their own columns."""
-    return judge(docs, language_references(docs), limits).where("kept").select("doc.*")
+    judged = judge(docs, language_references(docs), limits).select("doc", "kept")
+    # stored first: a filter on the verdict would be pushed below the measures and repeat them all
+    return materialize(docs.sparkSession, judged, "judged-documents").where("kept").select("doc.*")
 
 
 def run_quality_rules(spark: SparkSession, root: str) -> DataFrame:

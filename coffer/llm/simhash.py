@@ -157,16 +157,21 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     return left.join(right, (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b")
 
 
+def _key() -> Column:
+    return F.xxhash64("doc_id", "text").alias("key")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
     """The near-duplicate group of every document.
 
-    Returns doc_id, text_hash, print (the fingerprint as a signed long) and
-    component_id, the smallest id that links reach.
+    Returns doc_id, key (a hash of id and text), print (the fingerprint as a
+    signed long), root (a fingerprint of the group, the same for all of it)
+    and component_id, the smallest id that links reach.
     """
     spark = docs.sparkSession
     printed = materialize(
         spark,
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), fingerprint(F.col("text"), shingle).alias("print")),
+        docs.select("doc_id", _key(), fingerprint(F.col("text"), shingle).alias("print")),
         "simhash-prints",
     )
     prints = materialize(spark, printed.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
@@ -174,8 +179,23 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     linked = prints.join(roots, prints["print"] == roots["node"], "left")
     grouped = linked.select("print", "first_id", F.coalesce("root", "print").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = grouped.join(smallest, "root").select("print", "component_id")
-    return printed.join(groups, "print").select("doc_id", "text_hash", "print", "component_id")
+    groups = grouped.join(smallest, "root").select("print", "root", "component_id")
+    return printed.join(groups, "print").select("doc_id", "key", "print", "root", "component_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """One document of each near-duplicate group, the one with the smallest id, with its own columns."""
+    found = near_duplicates(docs, shingle, max_bits).groupBy("root", "key")
+    found = found.agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
+    first = F.min(F.struct(F.col("id").isNull().alias("nameless"), "id", "key", "copies")).alias("first")
+    kept = materialize(docs.sparkSession, found.groupBy("root").agg(first).select("first.*"), "simhash-kept")
+    rows = docs.select(_key(), F.struct("*").alias("doc"))
+    single = rows.join(kept.where("copies = 1"), "key").select("doc.*")
+    repeated = kept.where("copies > 1")
+    if repeated.isEmpty():
+        return single
+    # rows repeated as a whole can't be told apart by their key
+    return single.union(rows.join(repeated, "key").dropDuplicates(["key"]).select("doc.*"))
 
 
 def run_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
