@@ -34,8 +34,8 @@ from coffer.llm.tables import corpus_table
 from coffer.sinks.workspace import materialize
 
 #: Tokens of a chunk (a longer text makes a longer one), and of the corpus for each part.
-CHUNK_TOKENS = 1 << 22
-PART_TOKENS = 1 << 21
+CHUNK_TOKENS = 1 << 20
+PART_TOKENS = 1 << 20
 #: Counts up to this one are discounted.
 RARE = 5
 
@@ -70,7 +70,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
         numbers, ids, held, sizes, tokens = Numbers({b"": 0}), [], [], [], []
 
         def chunk() -> pa.RecordBatch:
-            hashes = np.array([xxhash.xxh64_intdigest(word) for word in numbers], np.uint64)
+            hashes = np.array([xxhash.xxh64_intdigest(word, 1) for word in numbers], np.uint64)
             row = {
                 "chunk": (TaskContext.get().partitionId() << 32) + made, "doc_ids": ids, "held": held, "sizes": sizes,
                 "words": _planes(hashes), "tokens": _planes(np.concatenate(tokens)),
@@ -120,9 +120,10 @@ class Chunk:
         self.pair_keys = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
 
     def _dealt(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        part = (keys % np.uint64(self.parts)).astype(np.int64)
-        order = np.lexsort((keys, part))
-        return order, np.searchsorted(part[order], np.arange(self.parts + 1))
+        """The order of the keys, and where each part starts in it; a part is a range of keys."""
+        order = np.argsort(keys)
+        edges = np.array([part * 2**64 // self.parts for part in range(self.parts)], np.uint64)
+        return order, np.append(np.searchsorted(keys[order], edges), len(keys))
 
     def ask(self, keys: np.ndarray, counts: np.ndarray, extra: np.ndarray | None = None) -> Iterator[dict]:
         """A row for each part that holds some of the keys."""
