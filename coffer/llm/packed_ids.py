@@ -44,6 +44,9 @@ def pack(ids: np.ndarray, width: int) -> bytes:
     parts = []
     for at in range(0, len(ids), BLOCK_IDS):
         octets = ids[at : at + BLOCK_IDS].astype("<u4").view(np.uint8).reshape(-1, 4)
+        if width % 8 == 0:
+            parts.append(octets[:, : width // 8].tobytes())
+            continue
         bits = np.unpackbits(octets[:, : (width + 7) // 8], axis=1, bitorder="little")[:, :width]
         parts.append(np.packbits(bits, bitorder="little").tobytes())
     return b"".join(parts)
@@ -56,6 +59,9 @@ def unpack(fields: bytes, width: int, start: int, end: int) -> np.ndarray:
         upto = min(at + BLOCK_IDS, end)
         skipped = at * width // 8
         octets = np.frombuffer(fields, np.uint8, (upto * width + 7) // 8 - skipped, skipped)
+        if width % 8 == 0:
+            out[at - start : upto - start, : width // 8] = octets.reshape(-1, width // 8)
+            continue
         bits = np.unpackbits(octets, bitorder="little")[at * width - 8 * skipped :][: (upto - at) * width]
         found = np.packbits(bits.reshape(-1, width), axis=1, bitorder="little")
         out[at - start : upto - start, : found.shape[1]] = found
@@ -73,18 +79,14 @@ def tokenizer_encoder(model: Tokenizer) -> PartEncoder:
         sizes[i] = len(token)  # byte-level tokens have a letter for each byte
 
     def encode_parts(parts: list[str]) -> list[bytes]:
-        joined = [p for p in parts if p[0] == " " and p[1:].isalpha()]
-        others = [p for p in parts if not (p[0] == " " and p[1:].isalpha())]
-        found = {}
-        if joined:
-            ids = np.array(model.encode("".join(joined), add_special_tokens=False).ids, "<u4")
-            ends = np.cumsum([len(p.encode()) for p in joined])
-            cuts = (np.searchsorted(np.cumsum(sizes[ids]), ends) * 4 + 4).tolist()
-            packed = ids.tobytes()
-            found = {p: packed[a:b] for p, a, b in zip(joined, [0, *cuts], cuts)}
-        for p in others:
-            found[p] = np.array(model.encode(p, add_special_tokens=False).ids, "<u4").tobytes()
-        return [found[p] for p in parts]
+        joined = [part for part in parts if part[0] == " " and part[-1].isalpha()]
+        others = [part for part in parts if not (part[0] == " " and part[-1].isalpha())]
+        parts[:] = joined + others
+        ids = np.array(model.encode("".join(joined), add_special_tokens=False).ids, np.int64)
+        cuts = np.searchsorted(np.cumsum(sizes[ids]), np.cumsum([len(part.encode()) for part in joined])) * 4 + 4
+        packed, cuts = ids.astype("<u4").tobytes(), cuts.astype(int).tolist()
+        found = [packed[a:b] for a, b in zip([0, *cuts], cuts)]
+        return found + [np.array(model.encode(part, add_special_tokens=False).ids, "<u4").tobytes() for part in others]
 
     return PartEncoder(encode_parts)
 
