@@ -81,7 +81,10 @@ def bpe_model(tokens: list[bytes]) -> bytes:
 
 
 class PartEncoder:
-    """Packs the ids of texts part by part, and remembers those of the parts."""
+    """Packs the ids of texts part by part, and remembers those of the parts.
+
+    ``encode_parts`` may put the list it gets into another order, that of its answer.
+    """
 
     def __init__(self, encode_parts: Callable[[list[str]], list[bytes]]):
         self.encode_parts = encode_parts
@@ -93,7 +96,8 @@ class PartEncoder:
         if len(self.known) > REMEMBERED:
             self.known.clear()
         if new := list(set(parts).difference(self.known)):
-            self.known.update(zip(new, self.encode_parts(new)))
+            packed = self.encode_parts(new)
+            self.known.update(zip(new, packed))
         return b"".join(map(self.known.__getitem__, parts))
 
 
@@ -123,27 +127,26 @@ def _tokens(vocabulary: bytes) -> list[bytes]:
     return ranked_tokens(vocabulary)
 
 
-def encode(text: Column, vocabulary: bytes) -> Column:
-    """Packed token ids of a text column; ``vocabulary`` is the content of a rank file."""
+def encode_and_decode(text: Column, vocabulary: bytes) -> Column:
+    """A struct of the packed token ids of a text column, and the bytes that these decode to.
+
+    ``vocabulary`` is the content of a rank file.
+    """
+    kind = pa.struct([("ids", pa.binary()), ("decoded", pa.binary())])
 
-    @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
+    @F.arrow_udf("ids binary, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
         encoder = _encoder(vocabulary)
-        return pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())
+        packed = [encoder.encode(t.as_py() or "") for t in texts]
+        decoded = [decode(ids, _tokens(vocabulary)) for ids in packed]
+        return pa.StructArray.from_arrays([pa.array(packed, pa.binary()), pa.array(decoded, pa.binary())], fields=list(kind))
 
-    # else each column made from the ids would encode the texts again
-    return ids.asNondeterministic()(text)
+    return both(text)
 
 
-def decode(ids: Column, vocabulary: bytes) -> Column:
+def decode(packed: bytes, tokens: list[bytes]) -> bytes:
     """The bytes that packed token ids stand for."""
-
-    @F.arrow_udf("binary")
-    def texts(packed: pa.Array) -> pa.Array:
-        token = _tokens(vocabulary).__getitem__
-        return pa.array([b"".join(map(token, np.frombuffer(p.as_py(), "<u4").tolist())) for p in packed], pa.binary())
-
-    return texts(ids)
+    return b"".join(map(tokens.__getitem__, np.frombuffer(packed, "<u4").tolist()))
 
 
 def read_vocabulary(path: str | None = None) -> bytes:
@@ -159,11 +162,10 @@ def run_byte_bpe(spark: SparkSession, root: str) -> DataFrame:
     """Number and digest of the ids of every document, and the digest of what they decode to."""
     vocabulary = read_vocabulary()
     docs = corpus_table(spark, root, "documents")
-    encoded = docs.select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
-    decoded = encoded.select("doc_id", "ids", decode(F.col("ids"), vocabulary).alias("decoded"))
-    return decoded.select(
+    encoded = docs.select("doc_id", encode_and_decode(F.col("text"), vocabulary).alias("t"))
+    return encoded.select(
         "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("t.ids", 256).alias("ids_sha256"),
+        F.sha2("t.decoded", 256).alias("decoded_sha256"),
     )
