@@ -118,4 +118,4 @@ def scale_units(units: Column | str, decimals: Column | int) -> Column:
         F.lit("."),
         F.substring(padded, F.length(padded) - d + 1, d),
     )
-    return F.when(u.rlike("^[0-9]+$"), parse_amount(text))
+    return F.when(u.rlike(r"^[0-9]+\z"), parse_amount(text))

@@ -44,4 +44,4 @@ def address_key(col: Column | str) -> Column:
 def is_hex_address(col: Column | str) -> Column:
     """True for 0x followed by exactly 40 hex digits, in any case."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(r"^0[xX][0-9a-fA-F]{40}$")
+    return c.rlike(r"^0[xX][0-9a-fA-F]{40}\z")

@@ -25,7 +25,18 @@ SATOSHI_DECIMALS = 8
 
 
 def _variant(body: str = "body") -> Column:
-    return F.try_parse_json(F.col(body))
+    """The body's JSON value; null unless the body is one JSON value and nothing else.
+
+    The parser stops after the first value.  As the first item of an array whose
+    second item is known, text that follows the value shows.
+    """
+    items = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(",0]")))
+    alone = (F.try_variant_get(items, "$[1]", "int") == 0) & F.try_variant_get(items, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
+
+
+def _whole_json() -> Column:
+    return _variant().isNotNull()
 
 
 def _vget(v: Column, path: str, type_name: str) -> Column:
@@ -98,12 +109,12 @@ def account_balances_with_rejects(captures: DataFrame) -> tuple[DataFrame, DataF
     df = df.withColumn("_decimals", _account_decimals(F.col("_coin")))
     df = df.withColumn(
         "_balance",
-        F.when(F.col("_result").rlike("^[0-9]+$") & F.col("_decimals").isNotNull(), scale_units(F.col("_result"), F.col("_decimals"))),
+        F.when(F.col("_result").rlike(r"^[0-9]+\z") & F.col("_decimals").isNotNull(), scale_units(F.col("_result"), F.col("_decimals"))),
     )
     reason = (
         F.when(F.col("_reason").isNotNull(), F.col("_reason"))
         .when(F.col("_msg").isNull() | (F.col("_msg") != "OK"), F.lit("not_ok"))
-        .when((F.col("_result_type") != "STRING") | ~F.col("_result").rlike("^[0-9]+$"), F.lit("not_digits"))
+        .when((F.col("_result_type") != "STRING") | ~F.col("_result").rlike(r"^[0-9]+\z"), F.lit("not_digits"))
         .when(F.col("_decimals").isNull(), F.lit("unsupported_coin"))
         .when(F.col("_balance").isNull(), F.lit("out_of_range"))
     )
@@ -131,7 +142,7 @@ def satoshi_balances_with_rejects(captures: DataFrame) -> tuple[DataFrame, DataF
     reason = (
         F.when(F.col("_reason").isNotNull(), F.col("_reason"))
         .when(~F.col("_root_type").startswith("OBJECT"), F.lit("not_object"))
-        .when(~integral | ~F.col("_digits").rlike("^-?[0-9]+$"), F.lit("not_integer"))
+        .when(~F.coalesce(integral & F.col("_digits").rlike(r"^-?[0-9]+\z"), F.lit(False)), F.lit("not_integer"))
     )
     df = df.withColumn("reject_reason", reason)
     good = df.where(F.col("reject_reason").isNull()).select(
@@ -159,7 +170,7 @@ _RICH_LIST = "struct<data: struct<time: bigint, richList: array<struct<address:
 
 def extract_rich_list(captures: DataFrame) -> DataFrame:
     """One row per listed address of usable ``rich_list`` responses (balances unscaled BTC)."""
-    c = captures.where((F.col("kind") == "rich_list") & (F.col("status") == 200))
+    c = captures.where((F.col("kind") == "rich_list") & (F.col("status") == 200) & _whole_json())
     parsed = c.select("seq", F.from_json("body", _RICH_LIST).alias("j")).where(
         F.col("j.data.time").isNotNull() & F.col("j.data.richList").isNotNull()
     )
@@ -193,7 +204,7 @@ _SECONDARY = "struct<data: struct<entityList: array<struct<name: string, balance
 
 def extract_entity_balances(captures: DataFrame) -> DataFrame:
     """One exchange snapshot per ``result`` item of usable primary-feed responses."""
-    c = captures.where((F.col("kind") == "entity_primary") & (F.col("status") == 200))
+    c = captures.where((F.col("kind") == "entity_primary") & (F.col("status") == 200) & _whole_json())
     parsed = c.select("seq", "coin", "feed_day", F.from_json("body", _PRIMARY).alias("j")).where(
         F.col("j.result").isNotNull()
     )
@@ -211,7 +222,7 @@ def extract_entity_balances(captures: DataFrame) -> DataFrame:
 
 def extract_secondary_entities(captures: DataFrame) -> DataFrame:
     """One row per ``entityList`` item of usable secondary-feed responses; a missing balance is 0."""
-    c = captures.where((F.col("kind") == "entity_secondary") & (F.col("status") == 200))
+    c = captures.where((F.col("kind") == "entity_secondary") & (F.col("status") == 200) & _whole_json())
     parsed = c.select("seq", "coin", F.from_json("body", _SECONDARY).alias("j")).where(
         F.col("j.data.entityList").isNotNull()
     )
@@ -234,12 +245,12 @@ def label_pattern(match_name: Column) -> Column:
     The name is quoted literally (``\\Q…\\E``), so a dot matches only a dot.
     """
     quoted = F.regexp_replace(match_name, r"\\E", r"\\E\\\\E\\Q")
-    return F.concat(F.lit("(?i)^\\Q"), quoted, F.lit("\\E( [0-9]+|: [A-Za-z0-9_]+)?$"))
+    return F.concat(F.lit("(?i)^\\Q"), quoted, F.lit("\\E( [0-9]+|: [A-Za-z0-9_]+)?\\z"))
 
 
 def extract_search_labels(captures: DataFrame) -> DataFrame:
     """Addresses whose search label names the searched exchange."""
-    c = captures.where((F.col("kind") == "search") & (F.col("status") == 200))
+    c = captures.where((F.col("kind") == "search") & (F.col("status") == 200) & _whole_json())
     parsed = c.select("seq", "match_name", F.from_json("body", "array<string>").alias("entries")).where(
         F.col("entries").isNotNull()
     )

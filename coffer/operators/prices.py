@@ -110,8 +110,13 @@ def resolve_prices(ticker_index: DataFrame, ticker_bodies: DataFrame, stable_ass
     one = F.lit(1).cast(PRICE)
     base_leg = F.when(F.col("base") == "USD", one).when(F.col("base_stable"), one).otherwise(F.col("base_usd_direct"))
     quote_leg = F.when(F.col("q") == "USD", one).when(F.col("q_stable"), one).otherwise(F.col("quote_usd_direct"))
+    # ten places need legs of at most twenty digits; beyond that, Spark divides to fewer places
     leg = DecimalType(20, 10)
-    cross = F.try_divide(base_leg.cast(leg), F.nullif(quote_leg, F.lit(0)).cast(leg))
+    divisor = F.nullif(quote_leg, F.lit(0))
+    cross = F.coalesce(
+        F.try_divide(base_leg.try_cast(leg), divisor.try_cast(leg)).cast(DecimalType(38, 12)),
+        F.try_divide(base_leg, divisor).cast(DecimalType(38, 12)),
+    )
     price = (
         F.when(F.col("base") == F.col("quote"), one)
         .when(F.col("base_stable") & (F.col("q") == "USD"), one)

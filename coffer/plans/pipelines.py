@@ -25,6 +25,9 @@ from coffer.sources.tables import Tables
 from coffer.plans.extraction import _ACCOUNT_BALANCES, _CHART_POINTS, _LABEL_ROWS, _PAGE_AMOUNTS, _RICH_ITEMS, _SEARCH_HITS
 from coffer.plans.sql_common import ALIAS_LOOKUP, ad, co, ex, trim
 
+#: Exchange feeds count for these coins only.
+TRACKED_COINS = ("BTC", "ETH", "USDT")
+
 # Reference SQL for the tests, one constant per job, over the tables as views.
 
 INGEST_ADDRESS_BALANCES_SQL = f"""SELECT seq, address, coin, balance, 'account_api' AS source, fetched_at AS create_time
@@ -355,6 +358,7 @@ def ingest_entity_balances(captures: DataFrame, venue_aliases: DataFrame, as_of:
     topped up with secondary-list exchanges that the primary lacks.  Returns ``(rows, rejects)``.
     """
     lookup = alias_lookup(venue_aliases)
+    captures = captures.where(coin_key("coin").isin(*TRACKED_COINS))
     chosen = latest_available_feed_day(captures, as_of).select("seq", "stamp")
     primary_items = X.extract_entity_balances(captures).join(F.broadcast(chosen), "seq", "inner")
     primary = canonical_name(primary_items, "entity", lookup).select(
@@ -399,6 +403,7 @@ def backfill_entity_balances(captures: DataFrame, venue_aliases: DataFrame, as_o
     used; days without one are skipped.
     """
     end = date_literal(as_of[:10])
+    captures = captures.where(coin_key("coin").isin(*TRACKED_COINS))
     usable = captures.where(
         (F.col("kind") == "entity_primary")
         & (F.col("status") == 200)

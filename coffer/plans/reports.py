@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from coffer.functions.amounts import AMOUNT
 from coffer.functions.calendar import date_literal, sunday_week, ts_literal, week_start
-from coffer.functions.formatting import REPORT_SCALE, exact_difference, price_literal, rounded, value_of
+from coffer.functions.formatting import (
+    REPORT_SCALE, exact_difference, price_literal, rounded, rounded_value, total_value, value_of,
+)
 from coffer.functions.keys import exchange_key
 from coffer.operators.holdings import (
     address_observations,
@@ -172,13 +174,13 @@ def current_reserves(
         address_owners(wallet_registry),
     )
     wide = pivot_coins(_as_totals(closes), ["exchange"])
-    total = value_of(F.col("BTC"), price_literal(btc_usd)) + value_of(F.col("ETH"), price_literal(eth_usd)) + F.col(
-        "USDT"
+    total = total_value(
+        (F.col("BTC"), price_literal(btc_usd)), (F.col("ETH"), price_literal(eth_usd)), (F.col("USDT"), price_literal(1))
     )
     report = wide.select(
         F.col("exchange").alias("market"),
         *_reserve_columns(),
-        rounded(total, 2).alias("total_reserves_USD"),
+        total.alias("total_reserves_USD"),
         "update_time",
     )
     # one row per exchange: a single ordered partition is small by construction
@@ -370,12 +372,15 @@ def daily_history(
     )
     # one row per calendar day: bounded by the length of the history, not by the data volume
     valued = wide.join(F.broadcast(day_prices), "date", "left")
-    btc_value = value_of(F.col("BTC"), F.col("btc_price").cast("decimal(10,2)"))
-    eth_value = value_of(F.col("ETH"), F.col("eth_price").cast("decimal(10,2)"))
+    value = total_value(
+        (F.col("BTC"), F.col("btc_price").cast("decimal(10,2)")),
+        (F.col("ETH"), F.col("eth_price").cast("decimal(10,2)")),
+        (F.col("USDT"), price_literal(1)),
+    )
     total = F.when(
         ((F.col("BTC") != 0) & F.col("btc_price").isNull()) | ((F.col("ETH") != 0) & F.col("eth_price").isNull()),
         F.lit(None),
-    ).otherwise(F.coalesce(btc_value, F.lit(0)) + F.coalesce(eth_value, F.lit(0)) + F.col("USDT"))
+    ).otherwise(value)
 
     def shown(col, scale):
         r = rounded(col, scale)
@@ -387,7 +392,7 @@ def daily_history(
         shown(F.col("BTC"), 8).alias("btc_balance"),
         shown(F.col("ETH"), 4).alias("eth_balance"),
         shown(F.col("USDT"), 2).alias("usdt_balance"),
-        shown(total, 2).alias("total_usd"),
+        F.when(total != 0, total).alias("total_usd"),
         "btc_price",
         "eth_price",
     )
@@ -484,11 +489,6 @@ def run_exchange_daily_changes(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- daily USD flows
 
-# Changes entering a valuation: at most 10**9 coins of one kind per exchange and day, so
-# change (27,18) times a price (10,2) is an exact decimal(38,20).
-FLOW_AMOUNT = "decimal(27,18)"
-
-
 def exchange_usd_flows(
     wallet_registry: DataFrame, address_snapshots: DataFrame, exchange_snapshots: DataFrame, price_ticks: DataFrame
 ) -> DataFrame:
@@ -502,16 +502,20 @@ def exchange_usd_flows(
     changes = exchange_daily_changes(wallet_registry, address_snapshots, exchange_snapshots).where(
         F.col("change").isNotNull()
     )
-    prices = daily_usd_prices(price_ticks).select(
+    prices = daily_usd_prices(price_ticks).where(F.col("base").isin("BTC", "ETH")).select(
         F.col("base").alias("coin"), "date", rounded(F.col("usd_price"), 2).cast("decimal(10,2)").alias("price")
     )
     # one row per asset and calendar day: bounded by the length of the history, not by the data volume
     valued = changes.join(F.broadcast(prices), ["coin", "date"], "left")
     price = F.when(F.col("coin") == "USDT", F.lit(1).cast("decimal(10,2)")).otherwise(F.col("price"))
-    usd = F.col("change").cast(FLOW_AMOUNT) * price
+    cents, rest = value_of(F.col("change"), price)
     unpriced = ((F.col("change") != 0) & price.isNull()).cast("int")
     return valued.groupBy("exchange", "date").agg(
-        F.when(F.max(unpriced) == 1, F.lit(None)).otherwise(rounded(F.sum(F.coalesce(usd, F.lit(0))), 2)).alias("flow_usd"),
+        F.when(F.max(unpriced) == 1, F.lit(None)).otherwise(
+            rounded_value(
+                F.coalesce(F.sum(cents), F.lit(0)).cast("decimal(36,2)"), F.coalesce(F.sum(rest), F.lit(0)).cast("decimal(30,28)")
+            )
+        ).alias("flow_usd"),
         F.count("*").alias("coins"),
     )
 
