@@ -26,6 +26,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,13 +46,13 @@ ANSWERS = "chunk long, part int, step string, answer binary"
 
 
 def _planes(values: np.ndarray) -> bytes:
-    """An array as bytes, first all first bytes, then all second ones, which compresses well."""
-    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+    """An array compressed as all its first bytes, then all second ones, and so on."""
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
 
 
 def _from_planes(data: bytes, kind: str) -> np.ndarray:
     size = np.dtype(kind).itemsize
-    return np.frombuffer(data, np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(size, -1).T.copy().view(kind).ravel()
 
 
 class Numbers(dict):
