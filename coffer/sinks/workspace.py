@@ -1,14 +1,13 @@
 """Where jobs write: the shared folder the cluster names in ``spark.checkpoint.dir``.
 
 Outputs, staged tables and stream checkpoints live below that folder so they
-survive the loss of any executor.  When the session names no such folder (a
-single-machine session, as in tests) a fresh folder is made for the run and
+survive the loss of any executor.  When the session names no such folder, a
+fresh one below the session's warehouse, which executors share as well, is
 registered as the checkpoint folder, so the rest of the run uses it too.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,7 +22,7 @@ def work_root(spark: SparkSession) -> str:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        root = tempfile.mkdtemp(prefix="coffer-")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/coffer-work-{uuid.uuid4().hex[:12]}"
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set(_CONF, root)
     return root.rstrip("/")
