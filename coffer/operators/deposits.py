@@ -39,6 +39,47 @@ def _entries_filter(coin: Column):
     return keep
 
 
+def read_deposit_responses(responses: DataFrame, dialects: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(addresses, rejects)`` from responses whose exchanges have a row in the table of dialects.
+
+    A dialect names the field that holds the answer, the path of the address when the
+    answer is one object or in each object of a list, and which entries count.
+    Every response without an address gives a reject with its reason.
+    """
+    fixed = dialects.withColumnRenamed("exchange", "_name")
+    c = responses.select("seq", exchange_key("exchange").alias("exchange"), coin_key("coin").alias("coin"), "status", "body")
+    c = c.join(fixed, c["exchange"] == fixed["_name"], "left").where("seq is not null")
+
+    def filled(column: str) -> Column:
+        return F.replace(F.col(column), F.lit("{coin}"), F.col("coin"))
+
+    def field(json: Column, path: Column) -> Column:
+        return F.call_function("get_json_object", json, F.concat(F.lit("$."), path))
+
+    readable = F.coalesce(F.try_parse_json("body").isNotNull(), F.lit(False))
+    answer = F.when(F.col("container").isNull(), F.col("body")).otherwise(field(F.col("body"), filled("container")))
+    c = c.withColumn("answer", F.when(readable, F.btrim(answer))).withColumn("is_list", F.col("answer").startswith("["))
+    items = F.when(F.col("is_list"), F.from_json("answer", "array<string>")).otherwise(F.array("answer"))
+    shape = F.when(F.col("is_list"), "array").otherwise("object")
+    filtered = F.coalesce(
+        F.col("filter_shape").isin("both") | (F.col("filter_shape") == shape), F.lit(False)
+    ) & F.coalesce(F.col("filter_coin") == F.col("coin"), F.lit(True))
+    path = F.when(F.col("is_list"), filled("item_path")).otherwise(filled("object_path"))
+    c = c.withColumns({"items": items, "filtered": filtered, "path": path, "wanted": filled("filter_value")})
+    kept = F.filter("items", lambda item: ~F.col("filtered") | (field(item, F.col("filter_field")) == F.col("wanted")))
+    found = F.filter(F.transform(kept, lambda item: field(item, F.col("path"))), lambda a: F.length(F.btrim(a)) > 0)
+    reason = (
+        F.when(F.col("_name").isNull(), "no_dialect")
+        .when(F.col("needs_ok") & ~F.coalesce(F.col("status") == 200, F.lit(False)), "status")
+        .when(F.length(F.btrim(F.coalesce("body", F.lit("")))) == 0, "empty")
+        .when(~readable, "unreadable")
+        .when(F.coalesce(F.size("addresses"), F.lit(0)) < 1, "no_address")
+    )
+    read = c.withColumn("addresses", found).withColumn("reject_reason", reason)
+    rows = read.where("reject_reason is null").select("seq", "exchange", "coin", F.explode("addresses").alias("address"))
+    return rows, read.where("reject_reason is not null").select("seq", "reject_reason")
+
+
 def extract_deposit_addresses(captures: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(addresses, rejects)`` from ``deposit`` captures.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coffer.operators import captures as X
 from coffer.operators import identity as ID
 from coffer.operators import prices as P
-from coffer.operators.deposits import extract_deposit_addresses
+from coffer.operators.deposits import extract_deposit_addresses, read_deposit_responses
 from coffer.sinks.workspace import new_location
 from coffer.sources.tables import Tables
 
@@ -240,6 +240,14 @@ def run_extract_chart_series(spark: SparkSession, root: str) -> DataFrame:
     return X.extract_chart_series(Tables(spark, root).captures)
 
 
+def run_read_deposit_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Deposit addresses of all stored responses, read by each exchange's own dialect."""
+    responses, dialects = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("deposit_responses", "deposit_dialects"))
+    rows, rejects = read_deposit_responses(responses, dialects)
+    rejects.write.parquet(new_location(spark, "deposit_response_rejects"))
+    return rows
+
+
 def run_extract_deposit_addresses(spark: SparkSession, root: str) -> DataFrame:
     rows, rejects = extract_deposit_addresses(Tables(spark, root).captures)
     rejects.write.parquet(new_location(spark, "deposit_rejects"))

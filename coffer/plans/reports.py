@@ -417,12 +417,14 @@ def run_daily_history(spark: SparkSession, root: str, from_date: str = "2024-01-
 
 
 def _newest_day_rows(df: DataFrame) -> DataFrame:
-    """Rows dated on the table's newest day (midnight included), whatever their balance."""
-    newest = df.agg(F.to_date(F.max("create_time")).alias("_newest_day"))
-    # a one-row table: broadcasting it is bounded by construction
-    return df.join(F.broadcast(newest), F.to_date(df["create_time"]) == F.col("_newest_day"), "inner").drop(
-        "_newest_day"
-    )
+    """Rows dated on the table's newest day (midnight included), whatever their balance.
+
+    The day is looked up first, so that the scan gets it as a literal bound and skips older files.
+    """
+    newest = df.agg(F.to_date(F.max("create_time"))).first()[0]
+    if newest is None:
+        return df.limit(0)
+    return df.where(F.col("create_time") >= F.lit(dt.datetime.combine(newest, dt.time())).cast("timestamp_ntz"))
 
 
 def latest_day_reserves(wallet_registry: DataFrame, address_snapshots: DataFrame, exchange_snapshots: DataFrame) -> DataFrame:
@@ -456,8 +458,9 @@ def run_materialize_daily_balances(spark: SparkSession, root: str, target: str |
     t = Tables(spark, root)
     daily = materialize_daily_balances(t.wallet_registry, t.address_snapshots, t.exchange_snapshots)
     path = target or new_location(spark, "daily_balances")
-    daily.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(path)
-    return read_back(spark, path, daily.schema)
+    # one row per exchange, coin and day is too little for a folder per day
+    daily.write.mode("overwrite").parquet(path)
+    return spark.read.schema(daily.schema).parquet(path)
 
 
 def with_previous(df: DataFrame, keys: list[str]) -> DataFrame:
