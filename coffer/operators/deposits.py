@@ -1,10 +1,9 @@
 """Deposit-address responses in many exchange dialects, normalised to (exchange, coin, address).
 
-Exchanges answer the same request in different shapes.  Each dialect is a row
-of ``DIALECTS``: the shape it recognises, where the address sits, and which
-entries to keep.  A response is matched to the first dialect whose shape it
-has; one that matches none becomes a reject.  Everything is VARIANT access on
-the parsed body, so the job is a single scan.
+Exchanges answer the same request in different shapes.  Captured responses are
+matched to the first dialect whose shape they have; stored responses are read by
+a table of dialects.  A response that gives no address becomes a reject.
+Everything is field access on the body, so each job is a single scan.
 """
 
 from __future__ import annotations
@@ -15,26 +14,24 @@ from pyspark.sql import functions as F
 from coffer.functions.keys import coin_key, exchange_key
 from coffer.operators.captures import capture_reject_reason
 
-# name, description of the shape (first match wins)
-DIALECTS = (
-    ("flagged", "root object with a boolean success flag and an address; kept when success is true"),
-    ("coin_map", "root object keyed by coin symbol; the entry for the requested coin"),
-    ("data_list", "data is an array of entries with an address; USDT entries kept only on chain usdt"),
-    ("data_record", "data is one object with an address (and optionally its currency)"),
-    ("result_record", "result holds an object or array of objects with Address"),
-    ("root_list", "root array of objects with an address; currency, when present, must be the coin"),
-    ("root_record", "root object with an address"),
-)
+# Where an entry's address may lie.
+ADDRESS_PATHS = ("$.address", "$.value", "$.addressData.address", "$.wallet_address", "$.addr")
+
+
+def _address(entry: Column) -> Column:
+    return F.coalesce(*[F.try_variant_get(entry, path, "string") for path in ADDRESS_PATHS])
 
 
 def _entries_filter(coin: Column):
     def keep(e: Column) -> Column:
         chain = F.lower(F.try_variant_get(e, "$.chain", "string"))
         currency = F.upper(F.try_variant_get(e, "$.currency", "string"))
-        address = F.try_variant_get(e, "$.address", "string")
-        usdt_ok = F.when(coin == "USDT", F.coalesce(chain == "usdt", F.lit(True))).otherwise(F.lit(True))
+        # entries under "value" name the chain that carries USDT, those under "addressData" the token layer
+        usdt_chain = F.when(F.try_variant_get(e, "$.value", "string").isNotNull(), "bitcoin").otherwise("usdt")
+        usdt_ok = (coin != "USDT") | F.coalesce(chain == usdt_chain, F.lit(True))
+        layer_ok = F.coalesce(F.lower(F.try_variant_get(e, "$.blockChain", "string")) == "omni", F.lit(True))
         currency_ok = F.coalesce(currency == coin, F.lit(True))
-        return address.isNotNull() & usdt_ok & currency_ok
+        return _address(e).isNotNull() & usdt_ok & layer_ok & currency_ok
 
     return keep
 
@@ -94,10 +91,10 @@ def extract_deposit_addresses(captures: DataFrame) -> tuple[DataFrame, DataFrame
     )
     v, coin = F.col("v"), F.col("coin")
     success = F.try_variant_get(v, "$.success", "boolean")
-    root_address = F.try_variant_get(v, "$.address", "string")
+    root_address = _address(v)
     coin_map = F.try_element_at(F.from_json(F.to_json(v), "map<string,string>"), coin)
     data_list = F.try_variant_get(v, "$.data", "array<variant>")
-    data_address = F.try_variant_get(v, "$.data.address", "string")
+    data_address = _address(F.try_variant_get(v, "$.data", "variant"))
     result_list = F.coalesce(
         F.try_variant_get(v, "$.result", "array<variant>"),
         F.when(F.try_variant_get(v, "$.result.Address", "string").isNotNull(), F.array(F.try_variant_get(v, "$.result", "variant"))),
@@ -118,7 +115,7 @@ def extract_deposit_addresses(captures: DataFrame) -> tuple[DataFrame, DataFrame
         .when(dialect == "coin_map", F.array(coin_map))
         .when(
             dialect == "data_list",
-            F.transform(F.filter(data_list, keep), lambda e: F.try_variant_get(e, "$.address", "string")),
+            F.transform(F.filter(data_list, keep), _address),
         )
         .when(
             dialect == "data_record",
@@ -130,12 +127,16 @@ def extract_deposit_addresses(captures: DataFrame) -> tuple[DataFrame, DataFrame
         .when(dialect == "result_record", F.transform(result_list, lambda e: F.try_variant_get(e, "$.Address", "string")))
         .when(
             dialect == "root_list",
-            F.transform(F.filter(root_list, keep), lambda e: F.try_variant_get(e, "$.address", "string")),
+            F.transform(F.filter(root_list, keep), _address),
         )
         .when(dialect == "root_record", F.array(root_address))
     )
     parsed = c.withColumn("dialect", dialect).withColumn("addresses", addresses)
-    reason = F.coalesce(F.col("_reason"), F.when(F.col("dialect").isNull(), F.lit("unknown_dialect")))
+    some = F.exists("addresses", lambda address: address.isNotNull())
+    reason = F.coalesce(
+        F.col("_reason"),
+        F.when(F.col("dialect").isNull(), F.lit("unknown_dialect")).when(~F.coalesce(some, F.lit(False)), F.lit("no_address")),
+    )
     rejects = parsed.select("seq", F.lit("deposit").alias("kind"), reason.alias("reject_reason")).where(
         F.col("reject_reason").isNotNull()
     )

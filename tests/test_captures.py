@@ -137,8 +137,18 @@ def test_deposit_dialects(spark):
          "body": '[{"address": "g1", "currency": "eth"}, {"address": "g2", "currency": "btc"}]'},
         {"kind": "deposit", "exchange": "H", "coin": "ETH", "body": '{"addr": "h1"}'},
         {"kind": "deposit", "exchange": "I", "coin": "ETH", "status": 500, "body": None},
+        {"kind": "deposit", "exchange": "J", "coin": "USDT",
+         "body": '{"data": [{"value": "j1", "chain": "Bitcoin"}, {"value": "j2", "chain": "Ethereum"}]}'},
+        {"kind": "deposit", "exchange": "K", "coin": "USDT",
+         "body": '{"data": [{"addressData": {"address": "k1"}, "blockChain": "Omni"}, {"addressData": {"address": "k2"}, "blockChain": "Eth"}]}'},
+        {"kind": "deposit", "exchange": "L", "coin": "ETH", "body": '{"data": {"wallet_address": "l1"}}'},
+        {"kind": "deposit", "exchange": "M", "coin": "ETH", "body": '{"data": [{"memo": ""}]}'},
+        {"kind": "deposit", "exchange": "N", "coin": "ETH", "body": '{"unknown": "n1"}'},
     ])
     rows, rejects = extract_deposit_addresses(df)
     got = sorted((r.exchange, r.address) for r in rows.collect())
-    assert got == [("a", "a1"), ("c", "c1"), ("d", "d1"), ("e", "e1"), ("f", "f1"), ("f", "f2"), ("g", "g1")]
-    assert sorted((r.seq, r.reject_reason) for r in rejects.collect()) == [(8, "unknown_dialect"), (9, "status")]
+    assert got == [("a", "a1"), ("c", "c1"), ("d", "d1"), ("e", "e1"), ("f", "f1"), ("f", "f2"), ("g", "g1"), ("h", "h1"),
+                   ("j", "j1"), ("k", "k1"), ("l", "l1")]
+    assert sorted((r.seq, r.reject_reason) for r in rejects.collect()) == [
+        (2, "no_address"), (9, "status"), (13, "no_address"), (14, "unknown_dialect"),
+    ]
