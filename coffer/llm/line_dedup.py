@@ -1,14 +1,11 @@
 """Removing passages of several lines that occur elsewhere in the corpus.
 
-Every text is cut into chunks of consecutive lines.  Hashes rolled over two
-neighbouring lines choose the cuts: one before lines whose hash falls into a fixed class,
-and one behind such lines.  The cuts depend on the nearby lines
-alone, so a passage is cut alike wherever it stands, and lines inserted before
-it shift nothing.  Each chunk is also taken together with the next one, so that
-passages of short chunks are seen as a whole.  What has two or more lines, or one
-long line, and occurs more than once is removed everywhere but at its first
-place (by document id, then position), after its text has been compared with
-the first one byte by byte.
+From every line on, and up to every line, a chunk is the shortest run of two or more
+lines with enough characters; a long line is a chunk by itself.  Chunks depend on
+their own lines alone, and those of a passage cover it from its first line to its last,
+so a passage is found in full whatever stands around it.  A chunk that occurs more
+than once is removed everywhere but at its first place (by document id, then
+position), after its text has been compared with the first one byte by byte.
 
 The index of chunks holds hashes only.  Texts are joined to it twice: to fetch
 the first text of each repeated chunk, and to remove the others.
@@ -23,11 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coffer.llm.tables import corpus_table
+from coffer.llm.tables import corpus_table, word_count
 from coffer.sinks.workspace import materialize
 
-#: One in so many line pairs starts a chunk, and one in so many ends one.
-SPACING = 2
+#: A line of more words is long, however few its characters.
+LONG_WORDS = 50
 
 
 def _lines(text: Column) -> Column:
@@ -49,31 +46,51 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def line_chunks(docs: DataFrame, min_chars: int, long_line: int) -> DataFrame:
     """The chunks of all texts: doc_id, key, key2, start, length (in lines) and chunk, a hash.
 
-    Chunks are left out below ``min_chars`` characters, those of one line below ``long_line``.
+    Those of several lines have ``min_chars`` characters, line ends included; a line is long from
+    ``long_line`` characters or above LONG_WORDS words.
     """
+    def is_long(line: Column) -> Column:
+        # so many words and the spaces between them take twice as many characters
+        many = (F.length(line) > 2 * LONG_WORDS) & (word_count(line) > LONG_WORDS)
+        return (F.length(line) >= long_line) | many
+
     def pair(first: Column) -> Column:
-        """The hash rolled over the line at ``first`` and the next one, 0 outside the text."""
-        return F.coalesce(F.get("hashes", first).bitwiseXOR(F.shiftleft(F.get("hashes", first + 1), 1)), F.lit(0))
+        return F.get("sizes", first) + F.get("sizes", first + 1)
 
-    def cut(i: Column) -> Column:
-        return (i == 0) | (F.pmod(F.xxhash64(pair(i)), F.lit(SPACING)) == 0) | (
-            F.pmod(F.xxhash64(pair(i - 2), F.lit(1)), F.lit(SPACING)) == 0
-        )
+    def needed(sizes: Column) -> Column:
+        """How many of the first lines make a chunk; null if all are too few."""
+        def enough(run: Column) -> Column:
+            return (run["length"] > 1) & (run["chars"] >= min_chars)
+
+        def longer(run: Column, size: Column) -> Column:
+            more = F.struct((run["length"] + 1).alias("length"), (run["chars"] + size).alias("chars"))
+            return F.when(enough(run), run).otherwise(more)
 
-    starts = F.filter(F.sequence(F.lit(0), F.size("hashes") - 1), cut)
+        none = F.struct(F.lit(0).alias("length"), F.lit(0).alias("chars"))
+        return F.aggregate(sizes, none, longer, lambda run: F.when(enough(run), run["length"]))
 
-    def upto(chunks: int) -> Column:
-        """Each chunk with so many in all, as start and length."""
-        return F.transform("starts", lambda s, k: F.struct(
-            s.alias("start"), (F.coalesce(F.get("starts", k + chunks), F.size("hashes")) - s).alias("length")
-        ))
+    def span(start: Column, length: Column) -> Column:
+        return F.struct(start.cast("int").alias("start"), length.cast("int").alias("length"))
 
-    spans = F.array_distinct(F.concat(upto(1), upto(2)))
-    chunks = F.transform("spans", lambda c: F.struct(
+    def onwards(i: Column) -> Column:
+        return span(i, F.when(pair(i) >= min_chars, 2).otherwise(needed(F.slice("sizes", i + 1, min_chars + 1))))
+
+    def upto(i: Column) -> Column:
+        first = F.greatest(i - min_chars, F.lit(0))
+        length = needed(F.reverse(F.slice("sizes", first + 1, i - first + 1)))
+        return span(i - length + 1, length)
+
+    places = F.sequence(F.lit(0), F.size("sizes") - 1)
+    spans = F.concat(
+        F.transform(places, onwards),
+        # two lines that are enough were taken from the first one on
+        F.transform(F.filter(places, lambda i: pair(i - 1) < min_chars), upto),
+        F.transform(F.filter(places, lambda i: F.get("long", i)), lambda i: span(i, F.lit(1))),
+    )
+    chunks = F.transform(F.filter("spans", lambda c: c["length"].isNotNull()), lambda c: F.struct(
         c["start"].alias("start"),
         c["length"].alias("length"),
         F.xxhash64(F.slice("hashes", c["start"] + 1, c["length"])).alias("chunk"),
-        F.aggregate(F.slice("sizes", c["start"] + 1, c["length"]), F.lit(0), lambda a, n: a + n).alias("chars"),
     ))
     return (
         _keyed(docs.select("doc_id", "text"))
@@ -82,13 +99,11 @@ def line_chunks(docs: DataFrame, min_chars: int, long_line: int) -> DataFrame:
         .select(
             "doc.doc_id", "key", "key2",
             F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"),
-            F.transform("lines", lambda line: F.length(line)).alias("sizes"),
+            F.transform("lines", lambda line: F.length(line) + 1).alias("sizes"),
+            F.transform("lines", is_long).alias("long"),
         )
-        .withColumn("starts", starts)
         .withColumn("spans", spans)
         .select("doc_id", "key", "key2", F.inline(chunks))
-        .where(F.col("chars") >= F.when(F.col("length") > 1, min_chars).otherwise(long_line))
-        .drop("chars")
     )
 
 

@@ -75,6 +75,17 @@ def test_passages_are_removed_but_for_their_first_place(spark):
     assert line_dedup.remove_repeated_chunks(frame.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("sizes", [[60], [30, 30], [1, 59], [30, 30, 30], [25] * 4, [60, 3, 3], [3] * 20, [1] * 51])
+def test_short_passages_are_removed_whatever_stands_around_them(spark, sizes):
+    # made-up words of few letters, so that no line is long by its characters
+    rng = random.Random(len(sizes))
+    passage = "\n".join(" ".join(rng.choices("abcdefgh", k=n)) for n in sizes)
+    rows = [(i, f"{prose(2000 + i, 20)}\n{passage}\n{prose(3000 + i, 20)}") for i in range(20)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = dict(line_dedup.remove_repeated_chunks(frame).select("doc_id", "text").collect())
+    assert found == {i: text if i == 0 else text.replace(f"{passage}\n", "") for i, text in rows}
+
+
 def repeated(words: list[str]) -> int:
     windows = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
     return len({i + k for i in range(len(words) - 4) if windows[tuple(words[i : i + 5])] > 1 for k in range(5)})
