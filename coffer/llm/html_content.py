@@ -11,7 +11,8 @@ like are known by their element or class; their words weigh against a stretch, a
 left out should it contain them.
 
 Defined cases: a null or empty page, or one without article words, gives an
-empty text; markup that is cut off or unbalanced is read as far as it goes; rows
+empty text; end tags that HTML lets a page leave out are implied; markup that is
+cut off or unbalanced is read as far as it goes; rows
 repeat as in the input; an empty table gives an empty result.
 """
 
@@ -30,12 +31,16 @@ from pyspark.sql import functions as F
 from coffer.llm.tables import corpus_table
 
 #: Elements whose content isn't text of the page.
-RAW = "script|style|noscript|template|svg|head|iframe|object|select|textarea"
+RAW = "script|style|noscript|template|svg|title|iframe|object|select|textarea"
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({RAW})\b.*?(?:</\1\s*>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    rf"|<({RAW})\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-zA-Z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)(?:>|\Z)|<[!?][^>]*+>",
     re.DOTALL | re.IGNORECASE,
 )
+#: Tags that a head can hold; any other one, or text, ends it.
+HEAD = {"base", "basefont", "bgsound", "link", "meta", "noframes"}
+HEAD_END = re.compile(r"</head\s*>|<body\b", re.IGNORECASE)
 #: Elements around articles, and names in class or id that tell the same.
 AROUND = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button"}
 AROUND_NAMES = re.compile(
@@ -47,6 +52,21 @@ AROUND_NAMES = re.compile(
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = {"article", "main"}
+CELLS, ROWS = {"td", "th"}, {"tr", "tbody", "thead", "tfoot"}
+BLOCKS = CELLS | ROWS | set(
+    "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr html li main menu nav ol p pre search section summary table ul".split()
+)
+#: Elements that can lack an end tag: the tags that end them, and the elements inside them where such tags don't.
+ENDED_BY = {
+    "p": (BLOCKS, set()),
+    "li": ({"li"}, {"ul", "ol", "menu"}),
+    "dt": ({"dt", "dd"}, {"dl"}),
+    "dd": ({"dt", "dd"}, {"dl"}),
+    "tr": (ROWS, {"table"}),
+    "td": (CELLS | ROWS, {"table"}),
+    "th": (CELLS | ROWS, {"table"}),
+}
 #: Counts of kinds in and around articles that stand for labelled pages before any is seen.
 PRIOR = {"word": (50, 5), "link word": (2, 5), "outside word": (1, 50), "p": (5, 1), "h1": (2, 1), "li": (1, 2), "a": (1, 3)}
 #: So many labelled pages are counted at most.
@@ -60,20 +80,34 @@ Token = tuple[str, str | None, bool]
 def page_tokens(page: str) -> Iterator[Token]:
     """Kind, text (None for a tag) and whether it lies in an element marked as the article."""
     around, depth, links, inside, at = "", 0, 0, 0, 0
-    for match in TOKEN.finditer(page):
+    head = None  # whether the head is open; None before it
+    while match := TOKEN.search(page, at):
         if match.start() > at:
-            yield _text_kind(depth, links), page[at : match.start()], inside > 0
+            text = page[at : match.start()]
+            head = head and not text.strip()
+            yield _text_kind(depth, links), text, inside > 0
         at = match.end()
+        if head and match[1] and at == len(page) and (end := HEAD_END.search(page, match.start())):
+            at = end.start()  # an element of the head that was never closed ends with it
         name = (match[3] or "").lower()
         if not name:
             continue
+        if name == "head":
+            head = head is None and not match[2]
+            continue
+        if head and name in HEAD:
+            continue
+        if name != "html":
+            head = False
         step = -1 if match[2] else 0 if name in VOID else 1
         if name in ARTICLE:
             inside = max(0, inside + step)
             depth = 0  # an element around articles that was never closed ends here
         elif depth:
-            depth += step * (name == around)
-        elif step == 1 and (name in AROUND and not (inside and name == "header") or AROUND_NAMES.search(match[4])):
+            depth = _depth_after(name, step, around, depth)
+        if name not in ARTICLE and not depth and step == 1 and (
+            name in AROUND and not (inside and name == "header") or AROUND_NAMES.search(match[4])
+        ):
             around, depth = name, 1
         if name == "a":
             links = max(0, step)
@@ -82,6 +116,16 @@ def page_tokens(page: str) -> Iterator[Token]:
         yield _text_kind(depth, links), page[at:], inside > 0
 
 
+def _depth_after(name: str, step: int, around: str, depth: int) -> int:
+    """How deep a page is in an element around articles after the next tag; 0 outside."""
+    if around not in ENDED_BY:
+        return depth + step * (name == around)
+    ends, holders = ENDED_BY[around]
+    if name in holders:
+        return depth + step
+    return 0 if depth == 1 and name in ends else depth
+
+
 def _text_kind(depth: int, links: int) -> str:
     return "outside word" if depth else "link word" if links else "word"
 

@@ -188,6 +188,25 @@ def test_main_text_of_marked_and_unmarked_pages(spark):
     assert dict(texts.collect()) == {1: want, 2: want, 3: "", 4: "", 5: "", 6: ""}
 
 
+@pytest.mark.parametrize("page", [
+    "<head><title>T</title><meta charset=utf-8><script>'<p>'</script><body>{0}",
+    "<html><head><meta charset=utf-8><title>T</title>{0}",
+    "<html><head><title>T</head><body>{0}",
+    "<title>T</title>{0}",
+    "<svg class='x' />{0}",
+    "<p class=notice>Old<p>{0}",
+    "<div><p class=notice>Old <b>one</b></div>{0}",
+    "<ul><li class=menu>Old<ul><li>one</ul>two</ul>{0}",
+    "<ul><li class=menu>Old<li>{0}</ul>",
+    "<dl><dt class=menu>Old<dd>{0}</dl>",
+    "<table><tr class=menu><td>Old<tr><td>{0}</table>",
+    "<table><tr><td class=menu>Old<table><tr><td>one</table><td>{0}</table>",
+])
+def test_main_text_where_end_tags_are_left_out(page):
+    weights = {"word": 1.0, "outside word": -1.0}
+    assert html_content.main_text(page.replace("{0}", "<p>Tea and bread<p>for two"), weights) == "Tea and bread\n\nfor two"
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = {i: [float(x) for x in rng.integers(-3, 4, 4) / 4] for i in range(150)}
