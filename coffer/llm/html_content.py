@@ -71,6 +71,8 @@ ENDED_BY = {
 PRIOR = {"word": (50, 5), "link word": (2, 5), "outside word": (1, 50), "p": (5, 1), "h1": (2, 1), "li": (1, 2), "a": (1, 3)}
 #: So many labelled pages are counted at most.
 SAMPLE = 1000
+#: So many kinds get a weight, the commonest ones.
+KINDS = 1000
 #: No kind weighs less, so that an aside doesn't cut an article in two.
 LOWEST = -3.0
 
@@ -175,8 +177,11 @@ def learn_weights(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
     labelled = pages.where(F.col("html").rlike("(?i)<(article|main)\\b")).select("html")
     counted = labelled.limit(sample).mapInArrow(count, "kind string, inside boolean, n long")
     counts = {kind: list(pair) for kind, pair in PRIOR.items()}
-    for row in counted.groupBy("kind", "inside").agg(F.sum("n").alias("n")).orderBy("kind").limit(1000).collect():
-        counts.setdefault(row["kind"], [0, 0])[0 if row["inside"] else 1] += row["n"]
+    sides = [F.sum(F.when(side, F.col("n")).otherwise(0)).alias(name) for name, side in (("in", F.col("inside")), ("out", ~F.col("inside")))]
+    for row in counted.groupBy("kind").agg(*sides).orderBy(F.desc(F.col("in") + F.col("out")), "kind").limit(KINDS).collect():
+        pair = counts.setdefault(row["kind"], [0, 0])
+        pair[0] += row["in"]
+        pair[1] += row["out"]
     inside, outside = (sum(pair[i] for pair in counts.values()) for i in (0, 1))
     odds = {k: math.log((a + 1) / (inside + 2)) - math.log((b + 1) / (outside + 2)) for k, (a, b) in counts.items()}
     return {k: max(LOWEST, weight) for k, weight in odds.items()}

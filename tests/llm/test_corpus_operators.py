@@ -207,6 +207,13 @@ def test_main_text_where_end_tags_are_left_out(page):
     assert html_content.main_text(page.replace("{0}", "<p>Tea and bread<p>for two"), weights) == "Tea and bread\n\nfor two"
 
 
+def test_common_kinds_are_learned_among_many_rare_tags(spark):
+    rare = "".join(f"<a-{i}>" for i in range(1100))
+    page = f"{rare}<article>{'<section>Tea</section>' * 50}</article>"
+    weights = html_content.learn_weights(spark.createDataFrame([(1, page)], "page_id long, html string"))
+    assert weights["section"] > 0 and len(weights) <= html_content.KINDS + len(html_content.PRIOR)
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = {i: [float(x) for x in rng.integers(-3, 4, 4) / 4] for i in range(150)}
