@@ -10,7 +10,7 @@ beforehand.  Scoring is then two table lookups for each byte and context length,
 over whole arrays.
 
 The statistics come from a bounded sample: for each language, the texts of
-SAMPLE documents at most, each of at most SAMPLE_BYTES.
+SAMPLE documents at most that have text, and the beginning of those above SAMPLE_BYTES.
 
 Defined cases: a text that is null or has no letter is ``und`` with score 0; without any labelled
 document everything is ``und``; equal code lengths go to the language that sorts first;
@@ -31,7 +31,7 @@ from coffer.llm.tables import corpus_table, local_table
 
 #: Longest context in bytes.
 ORDER = 3
-#: Labelled documents for each language, and the size of the longest that is taken.
+#: Labelled documents for each language, and the size of the longest that is taken whole.
 SAMPLE = 400
 SAMPLE_BYTES = 1 << 16
 #: Bytes scored at a time.
@@ -107,8 +107,7 @@ class ContextTrees:
 
 def learn_languages(docs: DataFrame) -> ContextTrees | None:
     """Trees of the languages in ``docs`` (doc_id, text, lang), from a sample that the driver holds."""
-    small = F.octet_length("text").between(1, SAMPLE_BYTES)
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull())
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.octet_length("text") > 0))
     labelled = labelled.withColumn("place", F.xxhash64("doc_id"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place"))
     first = labelled.select("lang", "place").withColumn("rank", rank).where(F.col("rank") <= SAMPLE)
@@ -117,9 +116,11 @@ def learn_languages(docs: DataFrame) -> ContextTrees | None:
         docs.sparkSession, {"of": [r["lang"] for r in limits], "upto": [r["upto"] for r in limits]},
         {"of": pa.string(), "upto": pa.int64()},
     )
-    chosen = labelled.where(small).join(limits, (F.col("lang") == F.col("of")) & (F.col("place") <= F.col("upto")))
+    chosen = labelled.join(limits, (F.col("lang") == F.col("of")) & (F.col("place") <= F.col("upto")))
+    # a character takes four bytes at most
+    piece = F.when(F.octet_length("text") <= SAMPLE_BYTES, F.col("text")).otherwise(F.substring("text", 1, SAMPLE_BYTES // 4))
     samples: dict[str, list[str]] = {}
-    for row in chosen.groupBy("lang", "place").agg(F.min("text").alias("text")).orderBy("lang", "place").collect():
+    for row in chosen.groupBy("lang", "place").agg(F.min(piece).alias("text")).orderBy("lang", "place").collect():
         samples.setdefault(row["lang"], []).append(row["text"])
     return ContextTrees(samples) if samples else None
 

@@ -238,3 +238,9 @@ def test_languages_are_told_apart(spark):
     assert all(found[i]["lang_pred"] == "und" for i in (90, 91, 92))
     assert language_id.learn_languages(frame.where("lang is null")) is None
     assert {r["lang_pred"] for r in language_id.identify(frame, None).collect()} == {"und"}
+
+
+def test_languages_of_long_or_mostly_empty_texts_are_learned(spark):
+    rows = [(i, None if i % 2 else "", "es") for i in range(5000)] + [(5000, "el mar de la casa", "es"), (5001, prose(1, 20_000), "en")]
+    trees = language_id.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert trees.languages == ["en", "es"]
