@@ -35,8 +35,9 @@ def _variant(body: str = "body") -> Column:
     return F.when(alone, F.try_variant_get(items, "$[0]", "variant"))
 
 
-def _whole_json() -> Column:
-    return _variant().isNotNull()
+def is_json(body: str = "body") -> Column:
+    """Whether text is one JSON value and nothing else."""
+    return F.coalesce(_variant(body).isNotNull(), F.lit(False))
 
 
 def _vget(v: Column, path: str, type_name: str) -> Column:
@@ -170,7 +171,7 @@ _RICH_LIST = "struct<data: struct<time: bigint, richList: array<struct<address:
 
 def extract_rich_list(captures: DataFrame) -> DataFrame:
     """One row per listed address of usable ``rich_list`` responses (balances unscaled BTC)."""
-    c = captures.where((F.col("kind") == "rich_list") & (F.col("status") == 200) & _whole_json())
+    c = captures.where((F.col("kind") == "rich_list") & (F.col("status") == 200) & is_json())
     parsed = c.select("seq", F.from_json("body", _RICH_LIST).alias("j")).where(
         F.col("j.data.time").isNotNull() & F.col("j.data.richList").isNotNull()
     )
@@ -204,7 +205,7 @@ _SECONDARY = "struct<data: struct<entityList: array<struct<name: string, balance
 
 def extract_entity_balances(captures: DataFrame) -> DataFrame:
     """One exchange snapshot per ``result`` item of usable primary-feed responses."""
-    c = captures.where((F.col("kind") == "entity_primary") & (F.col("status") == 200) & _whole_json())
+    c = captures.where((F.col("kind") == "entity_primary") & (F.col("status") == 200) & is_json())
     parsed = c.select("seq", "coin", "feed_day", F.from_json("body", _PRIMARY).alias("j")).where(
         F.col("j.result").isNotNull()
     )
@@ -222,7 +223,7 @@ def extract_entity_balances(captures: DataFrame) -> DataFrame:
 
 def extract_secondary_entities(captures: DataFrame) -> DataFrame:
     """One row per ``entityList`` item of usable secondary-feed responses; a missing balance is 0."""
-    c = captures.where((F.col("kind") == "entity_secondary") & (F.col("status") == 200) & _whole_json())
+    c = captures.where((F.col("kind") == "entity_secondary") & (F.col("status") == 200) & is_json())
     parsed = c.select("seq", "coin", F.from_json("body", _SECONDARY).alias("j")).where(
         F.col("j.data.entityList").isNotNull()
     )
@@ -250,7 +251,7 @@ def label_pattern(match_name: Column) -> Column:
 
 def extract_search_labels(captures: DataFrame) -> DataFrame:
     """Addresses whose search label names the searched exchange."""
-    c = captures.where((F.col("kind") == "search") & (F.col("status") == 200) & _whole_json())
+    c = captures.where((F.col("kind") == "search") & (F.col("status") == 200) & is_json())
     parsed = c.select("seq", "match_name", F.from_json("body", "array<string>").alias("entries")).where(
         F.col("entries").isNotNull()
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coffer.functions.keys import coin_key, exchange_key
-from coffer.operators.captures import capture_reject_reason
+from coffer.operators.captures import capture_reject_reason, is_json
 
 # Where an entry's address may lie.
 ADDRESS_PATHS = ("$.address", "$.value", "$.addressData.address", "$.wallet_address", "$.addr")
@@ -53,7 +53,7 @@ def read_deposit_responses(responses: DataFrame, dialects: DataFrame) -> tuple[D
     def field(json: Column, path: Column) -> Column:
         return F.call_function("get_json_object", json, F.concat(F.lit("$."), path))
 
-    readable = F.coalesce(F.try_parse_json("body").isNotNull(), F.lit(False))
+    readable = is_json()
     answer = F.when(F.col("container").isNull(), F.col("body")).otherwise(field(F.col("body"), filled("container")))
     c = c.withColumn("answer", F.when(readable, F.btrim(answer))).withColumn("is_list", F.col("answer").startswith("["))
     items = F.when(F.col("is_list"), F.from_json("answer", "array<string>")).otherwise(F.array("answer"))

@@ -7,12 +7,16 @@ only with the number of days covered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from decimal import Decimal, localcontext
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, StructField, StructType
 
 from coffer.functions.calendar import epoch_to_timestamp
 from coffer.functions.keys import coin_key
+from coffer.operators.captures import is_json
 
 PRICE = DecimalType(38, 10)
 QUOTES = ("USD", "USDT", "BTC", "ETH")
@@ -43,10 +47,10 @@ def resolve_tickers(ticker_index: DataFrame, ticker_bodies: DataFrame) -> DataFr
     A USD quote on a real venue reads the ``fiat`` field; everything else,
     including the composite (averaging) venue, reads ``price``.  Numbers are
     decoded straight into decimals, so no digit passes through a double.
-    Missing bodies, broken JSON and non-numeric fields give null.
+    Missing bodies, broken JSON, text after the JSON and non-numeric fields give null.
     """
     bodies = ticker_bodies.select(
-        "ticker_id", F.from_json("body", _TICKER_FIELDS, {"mode": "PERMISSIVE"}).alias("t")
+        "ticker_id", F.when(is_json(), F.from_json("body", _TICKER_FIELDS, {"mode": "PERMISSIVE"})).alias("t")
     )
     joined = ticker_index.join(F.broadcast(bodies), "ticker_id", "left")
     use_fiat = (F.col("quote") == "USD") & ~F.coalesce(F.col("is_composite"), F.lit(False))
@@ -72,6 +76,30 @@ def _stable_flags(pairs: DataFrame, stable_assets: DataFrame, venue_col: str, cu
     return out.withColumn(name, F.coalesce(F.col("_all"), F.col("_one"), F.lit(False))).drop("_all", "_one")
 
 
+def rounded_ratio(base: Decimal, quote: Decimal) -> Decimal | None:
+    """``base / quote`` rounded once, half-even, to 10 places; None if that doesn't fit a price."""
+    places = PRICE.scale
+    with localcontext(prec=100):  # more digits than any of these numbers has
+        over, under = int(base.scaleb(2 * places)), int(quote.scaleb(places))
+        ratio, rest = divmod(over, under) if under > 0 else divmod(-over, -under)
+        ratio += 2 * rest > abs(under) or (2 * rest == abs(under) and ratio % 2)
+        return Decimal(ratio).scaleb(-places) if abs(ratio) < 10**PRICE.precision else None
+
+
+def price_ratio(base: Column, quote: Column) -> Column:
+    """One price divided by another, exactly; null where one is missing.
+
+    Spark's own division keeps fewer places the larger the numbers, and so would
+    round twice.  The price tables are small and fixed, so this runs on few rows.
+    """
+    def ratios(bases: pa.Array, quotes: pa.Array) -> pa.Array:
+        pairs = zip(bases.to_pylist(), quotes.to_pylist())
+        found = [rounded_ratio(b, q) if b is not None and q else None for b, q in pairs]
+        return pa.array(found, pa.decimal128(PRICE.precision, PRICE.scale))
+
+    return F.arrow_udf(ratios, PRICE)(base, quote)
+
+
 def resolve_prices(ticker_index: DataFrame, ticker_bodies: DataFrame, stable_assets: DataFrame) -> DataFrame:
     """Price each base on each venue against USD, USDT, BTC and ETH.
 
@@ -110,17 +138,11 @@ def resolve_prices(ticker_index: DataFrame, ticker_bodies: DataFrame, stable_ass
     one = F.lit(1).cast(PRICE)
     base_leg = F.when(F.col("base") == "USD", one).when(F.col("base_stable"), one).otherwise(F.col("base_usd_direct"))
     quote_leg = F.when(F.col("q") == "USD", one).when(F.col("q_stable"), one).otherwise(F.col("quote_usd_direct"))
-    # ten places need legs of at most twenty digits; beyond that, Spark divides to fewer places
-    leg = DecimalType(20, 10)
-    divisor = F.nullif(quote_leg, F.lit(0))
-    cross = F.coalesce(
-        F.try_divide(base_leg.try_cast(leg), divisor.try_cast(leg)).cast(DecimalType(38, 12)),
-        F.try_divide(base_leg, divisor).cast(DecimalType(38, 12)),
-    )
+    cross = price_ratio(base_leg.cast(PRICE), quote_leg.cast(PRICE))
     price = (
         F.when(F.col("base") == F.col("quote"), one)
         .when(F.col("base_stable") & (F.col("q") == "USD"), one)
         .when(F.col("direct").isNotNull(), F.col("direct"))
-        .when(F.col("q") != "USD", F.bround(cross, 10))
+        .when(F.col("q") != "USD", cross)
     )
     return pairs.select("venue", "base", "quote", price.cast(PRICE).alias("price"))

@@ -408,6 +408,7 @@ def backfill_entity_balances(captures: DataFrame, venue_aliases: DataFrame, as_o
         (F.col("kind") == "entity_primary")
         & (F.col("status") == 200)
         & F.col("feed_day").between(F.date_sub(end, days - 1), end)
+        & X.is_json()
     ).withColumn("_has_result", F.from_json("body", "struct<result: array<string>>").getField("result").isNotNull())
     usable = usable.where("_has_result").select(coin_key("coin").alias("coin"), "feed_day", "seq")
     chosen = latest_rows(usable, ["coin", "feed_day"], ["seq"]).select("seq")
