@@ -8,7 +8,7 @@ with an ``article`` or ``main`` element, of which a bounded sample is counted.
 
 Scripts, styles and comments are no part of a page's text.  Menus, forms, adverts and the
 like are known by their element or class; their words weigh against a stretch, and are
-left out should it contain them.
+left out should it contain them.  So are articles within them, such as comments and teasers.
 
 Defined cases: a null or empty page, or one without article words, gives an
 empty text; end tags that HTML lets a page leave out are implied; markup that is
@@ -23,6 +23,8 @@ import math
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -52,6 +54,10 @@ AROUND_NAMES = re.compile(
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 ARTICLE = {"article", "main"}
+#: Elements that hold the whole page, and those whose name may say header for a good reason.
+FRAMES, HEADINGS = {"html", "body"}, {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Names of elements that stay out however much text they hold.
+NEVER_FRAMES = re.compile(r"(?:comments?|respond|menu|nav\w*)$", re.IGNORECASE)
 CELLS, ROWS = {"td", "th"}, {"tr", "tbody", "thead", "tfoot"}
 BLOCKS = CELLS | ROWS | set(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
@@ -69,7 +75,7 @@ ENDED_BY = {
 }
 #: Counts of kinds in and around articles that stand for labelled pages before any is seen.
 PRIOR = {"word": (50, 5), "link word": (2, 5), "outside word": (1, 50), "p": (5, 1), "h1": (2, 1), "li": (1, 2), "a": (1, 3)}
-#: So many labelled pages are counted at most.
+#: So many labelled pages are counted, or at least half as many where there are more.
 SAMPLE = 1000
 #: So many kinds get a weight, the commonest ones.
 KINDS = 1000
@@ -79,15 +85,23 @@ LOWEST = -3.0
 Token = tuple[str, str | None, bool]
 
 
-def page_tokens(page: str) -> Iterator[Token]:
-    """Kind, text (None for a tag) and whether it lies in an element marked as the article."""
-    around, depth, links, inside, at = "", 0, 0, 0, 0
+class Item(NamedTuple):
+    """A tag (``step`` is 1 where it opens, -1 where it closes, else 0) or a text, whose name is empty."""
+
+    name: str
+    step: int
+    content: str
+
+
+def page_items(page: str) -> Iterator[Item]:
+    """The tags and texts of a page, without its head and what isn't text."""
+    at = 0
     head = None  # whether the head is open; None before it
     while match := TOKEN.search(page, at):
         if match.start() > at:
             text = page[at : match.start()]
             head = head and not text.strip()
-            yield _text_kind(depth, links), text, inside > 0
+            yield Item("", 0, text)
         at = match.end()
         if head and match[1] and at == len(page) and (end := HEAD_END.search(page, match.start())):
             at = end.start()  # an element of the head that was never closed ends with it
@@ -101,21 +115,58 @@ def page_tokens(page: str) -> Iterator[Token]:
             continue
         if name != "html":
             head = False
-        step = -1 if match[2] else 0 if name in VOID else 1
-        if name in ARTICLE:
+        yield Item(name, -1 if match[2] else 0 if name in VOID else 1, match[4])
+    if at < len(page):
+        yield Item("", 0, page[at:])
+
+
+def page_tokens(page: str) -> Iterator[Token]:
+    """Kind, text (None for a tag) and whether it lies in an element marked as the article."""
+    items = list(page_items(page))
+    upto = [0, *accumulate(0 if item.name else len(item.content.strip()) for item in items)]
+    links = inside = around_until = 0
+    for i, (name, step, content) in enumerate(items):
+        outside = i < around_until
+        if not name:
+            yield "outside word" if outside else "link word" if links else "word", content, inside > 0 and not outside
+            continue
+        if name in ARTICLE and not outside:
             inside = max(0, inside + step)
-            depth = 0  # an element around articles that was never closed ends here
-        elif depth:
-            depth = _depth_after(name, step, around, depth)
-        if name not in ARTICLE and not depth and step == 1 and (
-            name in AROUND and not (inside and name == "header") or AROUND_NAMES.search(match[4])
-        ):
-            around, depth = name, 1
+        elif step == 1 and not outside:
+            around_until = _end_around(items, i, upto, inside > 0)
         if name == "a":
             links = max(0, step)
-        yield name, None, inside > 0
-    if at < len(page):
-        yield _text_kind(depth, links), page[at:], inside > 0
+        yield name, None, inside > 0 and i >= around_until
+
+
+def _end_around(items: list[Item], start: int, upto: list[int], inside: bool) -> int:
+    """Where the element around articles that opens at ``start`` ends; 0 if it is none.
+
+    ``upto`` has the characters of text before each item.  Names can mislead: those of a page's body count
+    for nothing, and an element that holds most of the text is the page's frame, whatever its name
+    says, unless it is a menu or holds comments.
+    """
+    name, _, attributes = items[start]
+    named = AROUND_NAMES.search(attributes)
+    element = name in AROUND and not (inside and name == "header")
+    if name in FRAMES or not (named or element) or (name in HEADINGS and named and named[0].lower().endswith("header")):
+        return 0
+    depth, end, article = 1, start + 1, None
+    while end < len(items) and depth:
+        other, step, _ = items[end]
+        if other:
+            depth = _depth_after(other, step, name, depth)
+            if article is None and other in ARTICLE and step == 1:
+                article = end
+        end += 1
+    if depth and article is not None:
+        end = article  # an element that was never closed ends at an article
+    elif not depth and items[end - 1].step == 1:
+        end -= 1  # the tag that ended it belongs to what follows
+    frame = upto[end] - upto[start] > upto[-1] / 2
+    if frame and (name == "form" or not element and not NEVER_FRAMES.search(named[0])):
+        return 0
+    return end
 
 
 def _depth_after(name: str, step: int, around: str, depth: int) -> int:
@@ -128,10 +179,6 @@ def _depth_after(name: str, step: int, around: str, depth: int) -> int:
     return 0 if depth == 1 and name in ends else depth
 
 
-def _text_kind(depth: int, links: int) -> str:
-    return "outside word" if depth else "link word" if links else "word"
-
-
 def best_stretch(scores: Iterable[float]) -> tuple[int, int]:
     """Start and end of the contiguous stretch with the highest sum; of equals, the first."""
     best, found, total, start = 0.0, (0, 0), 0.0, 0
@@ -163,7 +210,7 @@ def main_text(page: str | None, weights: dict[str, float]) -> str:
 
 
 def learn_weights(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
-    """Log-odds of each kind of word or tag in articles, from at most ``sample`` labelled pages."""
+    """Log-odds of each kind of word or tag in articles, from about ``sample`` labelled pages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter()
@@ -175,7 +222,10 @@ def learn_weights(pages: DataFrame, sample: int = SAMPLE) -> dict[str, float]:
         yield pa.RecordBatch.from_pylist(rows, pa.schema([("kind", pa.string()), ("inside", pa.bool_()), ("n", pa.int64())]))
 
     labelled = pages.where(F.col("html").rlike("(?i)<(article|main)\\b")).select("html")
-    counted = labelled.limit(sample).mapInArrow(count, "kind string, inside boolean, n long")
+    # chosen by what they hold, so that reruns agree and no page has to move
+    thinning = -(-labelled.count() // sample)
+    labelled = labelled.where(F.pmod(F.xxhash64("html"), F.lit(max(1, thinning))) == 0)
+    counted = labelled.mapInArrow(count, "kind string, inside boolean, n long")
     counts = {kind: list(pair) for kind, pair in PRIOR.items()}
     sides = [F.sum(F.when(side, F.col("n")).otherwise(0)).alias(name) for name, side in (("in", F.col("inside")), ("out", ~F.col("inside")))]
     for row in counted.groupBy("kind").agg(*sides).orderBy(F.desc(F.col("in") + F.col("out")), "kind").limit(KINDS).collect():

@@ -39,7 +39,12 @@ BLOCK = 1 << 20
 
 UNKNOWN = "und"
 GAP = b"\n" * ORDER
-LETTER = re.compile(r"[^\W\d_]")
+WORD_CHARACTER = re.compile(r"[^\W\d_]")
+
+
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; fractions and circled digits are word characters too, but no letters."""
+    return any(found[0].isalpha() for found in WORD_CHARACTER.finditer(text))
 
 
 class ContextTrees:
@@ -147,7 +152,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
             size = 0
             for row, text in enumerate(batch.column(1)):
                 text = text.as_py()
-                if trees and text and LETTER.search(text):
+                if trees and text and has_letter(text):
                     waiting.append((row, text.lower().encode()))
                     size += len(text)
                     if size >= BLOCK:

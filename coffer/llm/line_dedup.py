@@ -107,8 +107,8 @@ def line_chunks(docs: DataFrame, min_chars: int, long_line: int) -> DataFrame:
     )
 
 
-def remove_repeated_chunks(docs: DataFrame, min_chars: int = 80, long_line: int = 300) -> DataFrame:
-    """``docs`` without the chunks that stand in an earlier place; adds ``removed_lines``."""
+def cut_repeated_chunks(docs: DataFrame, min_chars: int = 80, long_line: int = 300) -> DataFrame:
+    """All documents without the chunks that stand in an earlier place, as a column ``doc``, and ``removed_lines``."""
     spark = docs.sparkSession
     keyed = _keyed(docs)
     chunks = materialize(spark, line_chunks(docs, min_chars, long_line).distinct(), "line-chunks")
@@ -141,7 +141,7 @@ def remove_repeated_chunks(docs: DataFrame, min_chars: int = 80, long_line: int
         .withColumn("gone", F.array_distinct(F.flatten(gone)))
         .withColumn("text", F.when(F.size("gone") > 0, text).otherwise(F.col("doc.text")))
         .select(
-            *[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns],
+            F.struct(*[F.col("text") if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns]).alias("doc"),
             F.greatest(F.size("gone"), F.lit(0)).alias("removed_lines"),
         )
     )
@@ -149,4 +149,4 @@ def remove_repeated_chunks(docs: DataFrame, min_chars: int = 80, long_line: int
 
 def run_line_dedup(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the passages that stand in earlier ones."""
-    return remove_repeated_chunks(corpus_table(spark, root, "documents").select("doc_id", "text"))
+    return cut_repeated_chunks(corpus_table(spark, root, "documents").select("doc_id", "text")).select("doc.*", "removed_lines")

@@ -9,7 +9,8 @@ length they are not held against a document.
 
 The references come from all documents: for each language the median shares of
 the character classes, which a minority of junk does not move, and the shares
-of its commonest words, in bands by rank.
+of its commonest words, in bands by rank.  A language of few documents or words shapes no
+reference, or its junk would vouch for itself.
 
 Two base rules come first: a document needs ten words, and at most a fifth of
 its words may lie in passages of five words that the text repeats.
@@ -17,13 +18,15 @@ its words may lie in passages of five words that the text repeats.
 Everything is built from SQL functions within the row, so no text is shuffled.
 
 Defined cases: a null text has no words and is not kept; documents without a language are judged
-like others but shape no reference unless no document has a language; an empty table gives an
-empty result.
+like others but shape no reference unless no language has enough text; without any reference the base rules
+decide alone; an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -57,6 +60,11 @@ class Limits:
     min_common_words: int = 30
 
 
+#: Documents and words that a language needs to become a reference.
+MIN_DOCUMENTS = 20
+MIN_WORDS = 1000
+
+
 @dataclass(frozen=True)
 class LanguageReference:
     """Shares of the character classes and word bands in one language, each summing to 1."""
@@ -96,15 +104,17 @@ def language_references(docs: DataFrame) -> list[LanguageReference]:
     """
     texts = docs.select("lang", "text").where(F.length("text") > 0)
     medians = F.array(*[F.percentile_approx(F.get("classes", F.lit(i)), 0.5, 1000) for i in range(len(CLASSES) + 2)])
-    classes = _with_classes(texts, "text").groupBy("lang").agg(medians.alias("classes"))
-    classes = {r["lang"]: r["classes"] for r in classes.collect()}
+    measured = _with_classes(texts, "text").groupBy("lang").agg(medians.alias("classes"), F.count("*").alias("n"))
+    classes = {r["lang"]: r["classes"] for r in measured.where(F.col("n") >= MIN_DOCUMENTS).collect()}
 
     word = F.when(F.octet_length("word") <= COMMON_BYTES, F.col("word")).alias("word")
     counts = texts.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", word).count()
     counts = materialize(docs.sparkSession, counts, "word-counts")
-    totals = {r["lang"]: r["total"] for r in counts.groupBy("lang").agg(F.sum("count").alias("total")).collect()}
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total")).where(F.col("total") >= MIN_WORDS)
+    totals = {r["lang"]: r["total"] for r in totals.collect() if sum(classes.get(r["lang"], [])) > 0}
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    common = counts.where("word is not null").withColumn("rank", rank).where(F.col("rank") <= BANDS[-1])
+    enough = [F.col("lang").eqNullSafe(lang) for lang in totals]
+    common = counts.where("word is not null").where(reduce(or_, enough, F.lit(False))).withColumn("rank", rank).where(F.col("rank") <= BANDS[-1])
     ranked: dict[str | None, list] = {lang: [] for lang in totals}
     for row in common.orderBy("lang", "rank").collect():
         ranked[row["lang"]].append(row)
@@ -188,7 +198,7 @@ def judge(docs: DataFrame, references: list[LanguageReference], limits: Limits =
     measured = measured.withColumns({
         f"bands_{k}": F.array(*[_count_of("common", band) / words for band in r.words]) for k, r in enumerate(references)
     })
-    fits = F.lit(False)
+    fits = F.lit(not references)
     class_gaps, word_gaps = [], []
     for k, reference in enumerate(references):
         bands = [F.get(f"bands_{k}", F.lit(i)) for i in range(len(BANDS))]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coffer.llm.byte_bpe import encode_and_decode, read_vocabulary
-from coffer.llm.line_dedup import remove_repeated_chunks
+from coffer.llm.line_dedup import cut_repeated_chunks
 from coffer.llm.mixing import cycled_weights, mix_sources
 from coffer.llm.quality import keep_good_documents
 from coffer.llm.simhash import keep_one_of_each_group
@@ -26,9 +26,9 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Cut passages that earlier documents hold; ``n_chars`` follows the text."""
-    left = remove_repeated_chunks(docs)
-    n_chars = F.when(F.col("removed_lines") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    return left.withColumn("n_chars", n_chars).drop("removed_lines")
+    n_chars = F.when(F.col("removed_lines") > 0, F.length("doc.text").cast("long")).otherwise(F.col("doc.n_chars"))
+    left = cut_repeated_chunks(docs).withColumn("doc", F.col("doc").withField("n_chars", n_chars))
+    return left.select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

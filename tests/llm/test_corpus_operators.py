@@ -68,11 +68,11 @@ def test_passages_are_removed_but_for_their_first_place(spark):
     passage = "\n".join(prose(1000 + i, 15) for i in range(8))
     rows = [(1, f"{prose(1)}\n{passage}\n{prose(2)}"), (2, f"{prose(3)}\n{prose(4)}\n{passage}"), (3, prose(5)), (4, None), (5, "")]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {r["doc_id"]: r for r in line_dedup.remove_repeated_chunks(frame).collect()}
+    found = {r["doc_id"]: r for r in line_dedup.cut_repeated_chunks(frame).select("doc.*", "removed_lines").collect()}
     texts = dict(rows)
     assert all(found[i]["text"] == texts[i] for i in (1, 3, 4, 5))
     assert found[2]["removed_lines"] >= 5 and found[2]["text"].startswith(f"{prose(3)}\n{prose(4)}")
-    assert line_dedup.remove_repeated_chunks(frame.limit(0)).count() == 0
+    assert line_dedup.cut_repeated_chunks(frame.limit(0)).count() == 0
 
 
 @pytest.mark.parametrize("sizes", [[60], [30, 30], [1, 59], [30, 30, 30], [25] * 4, [60, 3, 3], [3] * 20, [1] * 51])
@@ -82,7 +82,7 @@ def test_short_passages_are_removed_whatever_stands_around_them(spark, sizes):
     passage = "\n".join(" ".join(rng.choices("abcdefgh", k=n)) for n in sizes)
     rows = [(i, f"{prose(2000 + i, 20)}\n{passage}\n{prose(3000 + i, 20)}") for i in range(20)]
     frame = spark.createDataFrame(rows, "doc_id long, text string")
-    found = dict(line_dedup.remove_repeated_chunks(frame).select("doc_id", "text").collect())
+    found = dict(line_dedup.cut_repeated_chunks(frame).select("doc.doc_id", "doc.text").collect())
     assert found == {i: text if i == 0 else text.replace(f"{passage}\n", "") for i, text in rows}
 
 
@@ -106,6 +106,38 @@ def test_quality_measures_and_verdicts(docs, spark):
     assert quality.keep_good_documents(empty(docs)).count() == 0
 
 
+@pytest.mark.parametrize("texts", [["a", "A", "."], ["%% $$ ##" * 50]])
+def test_small_languages_are_no_reference(spark, docs, texts):
+    """Made-up junk in a language of its own can't vouch for itself, nor for others."""
+    assert quality.language_references(spark.createDataFrame([(t, "zz") for t in texts], "text string, lang string")) == []
+    junk = spark.createDataFrame([(900 + i, "%%% ### && " * 30 + str(i), lang, "s", "k") for i, lang in enumerate(["zz", "en"])], docs.schema)
+    frame = docs.union(junk)
+    references = quality.language_references(frame)
+    assert len(references) == 1
+    assert [r["kept"] for r in quality.judge(frame.where("doc_id >= 900"), references).select("kept").collect()] == [False] * 2
+
+
+def test_divergences_equal_a_direct_computation(docs):
+    (reference,) = quality.language_references(docs)
+
+    def distance(p, q):
+        middle = [(a + b) / 2 for a, b in zip(p, q)]
+        return np.sqrt(max(0, sum(x * np.log2(x / m) / 2 for side in (p, q) for x, m in zip(side, middle) if x > 0)))
+
+    for r in quality.judge(docs, [reference]).select("doc.text", "class_distance", "word_distance", "n_symbols", "n_dup_lines").collect():
+        text = r["text"] or ""
+        words, lines = text.split(), [line for line in text.split("\n") if line.strip()]
+        assert (r["n_symbols"], r["n_dup_lines"]) == (sum(text.count(c) for c in "#*$%&|<>"), len(lines) - len(set(lines)))
+        if not text:
+            continue
+        bands = [sum(w in band for w in words) / max(1, len(words)) for band in reference.words]
+        assert r["word_distance"] == pytest.approx(distance([*bands, 1 - sum(bands)], reference.bands), abs=1e-6)
+        marks = [c for c in text if not (c.isalnum() and not c.isupper()) and not c.isspace()]
+        capitals, sentence = sum(c.isupper() for c in marks), sum(c in ".,;:!?'\"()-" for c in marks)
+        shares = [len(text) - len(marks), capitals, sentence, len(marks) - capitals - sentence]
+        assert r["class_distance"] == pytest.approx(distance([n / len(text) for n in shares], reference.classes), abs=1e-6)
+
+
 def test_near_fingerprints_always_share_a_key():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 1 << 64, 500, dtype=np.uint64)
@@ -207,6 +239,30 @@ def test_main_text_where_end_tags_are_left_out(page):
     assert html_content.main_text(page.replace("{0}", "<p>Tea and bread<p>for two"), weights) == "Tea and bread\n\nfor two"
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'>{0}",
+    "<body><div class='site no-sidebar'><nav>Home</nav>{0}</div>",
+    "<body class=header-fixed><form id=search-all>{0}</form>",
+    "<body>{0}<section class=comments><article><p>So nice</article><article><p>Me too</article></section>",
+    "<body><article>{0}</article><div id=comments><article><p>So nice, I could read it all day long</article></div>",
+    "<body><main>{0}</main><aside><article><p>Also read</article></aside>",
+    "<body><nav><a>Home</a><article>{0}</article>",
+])
+def test_names_of_frames_and_articles_in_comments_do_not_mislead(page):
+    weights = {"word": 1.0, "outside word": -1.0}
+    text = "<h1 class=header>Tea</h1><p>Tea and bread<p>for two"
+    assert html_content.main_text(page.replace("{0}", text), weights) == "Tea\n\nTea and bread\n\nfor two"
+
+
+def test_best_stretch_equals_a_search_over_all():
+    rng = random.Random(8)
+    for n in range(60):
+        scores = [rng.randint(-3, 3) for _ in range(n % 12)]
+        spans = [(a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        start, end = html_content.best_stretch(scores)
+        assert sum(scores[start:end]) == max([0, *(sum(scores[a:b]) for a, b in spans)])
+
+
 def test_common_kinds_are_learned_among_many_rare_tags(spark):
     rare = "".join(f"<a-{i}>" for i in range(1100))
     page = f"{rare}<article>{'<section>Tea</section>' * 50}</article>"
@@ -217,21 +273,22 @@ def test_common_kinds_are_learned_among_many_rare_tags(spark):
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(1)
     vectors = {i: [float(x) for x in rng.integers(-3, 4, 4) / 4] for i in range(150)}
-    rows = [*vectors.items(), (3, vectors[3]), (500, None), (501, []), (502, [1.0, None, 1.0, 1.0]), (503, [float("nan")] * 4), (550, [1.0])]
+    rows = [*vectors.items(), (3, vectors[3][::-1]), (50, vectors[51]), (500, None), (501, []), (502, [1.0, None, 1.0, 1.0]), (503, [float("nan")] * 4), (550, [1.0])]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     found = vector_search.nearest_vectors(frame, F.col("vec_id") % 50 == 0).collect()
-    steps = {i: [int(256 * x // 1) for x in v] for i, v in vectors.items()}
+    usable = [(i, [int(256 * x // 1) for x in v]) for i, v in rows if v and len(v) == 4 and all(x is not None and x == x for x in v)]
     want = []
-    for q in (0, 50, 100):
-        scored = sorted((-sum(a * b for a, b in zip(steps[q], steps[i])), i) for i in steps if i != q)
-        want += [(q, k, i, -s) for k, (s, i) in enumerate(scored[:5], 1)]
-    assert sorted(map(tuple, found)) == want
+    for k, (q, query) in enumerate(usable):
+        if q % 50 == 0:
+            scored = sorted((-sum(a * b for a, b in zip(query, v)), i) for j, (i, v) in enumerate(usable) if j != k)
+            want += [(q, rank, i, -s) for rank, (s, i) in enumerate(scored[:5], 1)]
+    assert len(want) == 20 and sorted(map(tuple, found)) == sorted(want)
 
 
 def test_languages_are_told_apart(spark):
     other = "el mar de la casa y los vientos que llegan con una carta".split()
     texts = [(i, prose(i, 12), "en") if i % 2 else (i, " ".join(random.Random(i).choices(other, k=12)), "es") for i in range(80)]
-    frame = spark.createDataFrame([*texts, (90, None, "en"), (91, "12 34!", "es"), (92, "", None)], "doc_id long, text string, lang string")
+    frame = spark.createDataFrame([*texts, (90, None, "en"), (91, "12 34! ½ ² ①", "es"), (92, "", None)], "doc_id long, text string, lang string")
     trees = language_id.learn_languages(frame.where("doc_id < 40"))
     found = {r["doc_id"]: r for r in language_id.identify(frame, trees).collect()}
     assert all(found[i]["lang_pred"] == lang and 0.5 < found[i]["score"] <= 1 for i, _, lang in texts)
