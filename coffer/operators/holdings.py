@@ -26,6 +26,11 @@ EXCHANGE_COINS = ("BTC",)
 COINS = ("BTC", "ETH", "USDT")
 
 
+def drop_empty_balances(observations: DataFrame, drop_zero: bool = False) -> DataFrame:
+    """Observations that have a balance; with ``drop_zero``, one other than zero."""
+    return observations.where(F.col("balance").isNotNull() & ((F.col("balance") != 0) | F.lit(not drop_zero)))
+
+
 def address_observations(address_snapshots: DataFrame, usable_only: bool = True) -> DataFrame:
     """Address snapshots with normalised keys and the balance typed as decimal(38,18)."""
     df = address_snapshots.select(
@@ -36,7 +41,7 @@ def address_observations(address_snapshots: DataFrame, usable_only: bool = True)
         "source",
         "create_time",
     )
-    return df.where(F.col("balance").isNotNull()) if usable_only else df
+    return drop_empty_balances(df) if usable_only else df
 
 
 def exchange_observations(exchange_snapshots: DataFrame, usable_only: bool = True) -> DataFrame:
@@ -50,7 +55,7 @@ def exchange_observations(exchange_snapshots: DataFrame, usable_only: bool = Tru
         "source",
         "create_time",
     )
-    return df.where(F.col("balance").isNotNull()) if usable_only else df
+    return drop_empty_balances(df) if usable_only else df
 
 
 def address_owners(wallet_registry: DataFrame) -> DataFrame:
@@ -70,7 +75,11 @@ def address_owners(wallet_registry: DataFrame) -> DataFrame:
 
 
 def latest_rows(
-    df: DataFrame, keys: Sequence[str], order: Sequence[str] = ("create_time", "seq"), usable: str | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str] = ("create_time", "seq"),
+    usable: str | None = None,
+    ties: str = "last",
 ) -> DataFrame:
     """Keep the newest row per key: greatest ``create_time``, ties broken by ``seq``.
 
@@ -82,10 +91,15 @@ def latest_rows(
     row of their key and are dropped after the window: the newest usable row
     wins, and the column is computed once instead of again in a pushed-down
     filter.
+
+    ``ties="all"`` keeps every row that shares the newest value of the first order column.
     """
+    if ties not in ("last", "all"):
+        raise ValueError(f"ties is 'last' or 'all', not {ties!r}")
+    place, order = (F.rank(), order[:1]) if ties == "all" else (F.row_number(), order)
     ranks = ([F.col(usable).isNull().asc()] if usable else []) + [F.col(c).desc() for c in order]
     w = Window.partitionBy(*keys).orderBy(*ranks)
-    out = df.withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn")
+    out = df.withColumn("_rn", place.over(w)).where("_rn = 1").drop("_rn")
     return out.where(F.col(usable).isNotNull()) if usable else out
 
 

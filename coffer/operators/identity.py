@@ -79,3 +79,17 @@ def search_worklist(venue_aliases: DataFrame) -> DataFrame:
         F.concat(F.col("match_name"), F.col("t.suffix")).alias("term"),
         "match_name",
     )
+
+
+def suggest_aliases(names: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Exchange names in use that the alias list lacks, each with the nearest known exchange.
+
+    ``names`` has a row for each use of a ``name``.  The distance counts inserted, deleted and replaced
+    characters.  The alias list is small and fixed, so it goes to every task as one row.
+    """
+    used = names.select(exchange_key("name").alias("name")).where(F.length("name") > 0)
+    used = used.groupBy("name").agg(F.count("*").alias("uses")).join(F.broadcast(lookup.select("name")), "name", "left_anti")
+    known = lookup.where(F.length("name") > 0).agg(F.collect_list(F.struct("name", "canonical")).alias("known"))
+    distance = F.transform("known", lambda k: F.struct(F.levenshtein(F.col("name"), k["name"]).alias("distance"), k["canonical"].alias("nearest")))
+    nearest = used.join(F.broadcast(known)).withColumn("found", F.array_min(distance))
+    return nearest.select("name", "uses", "found.nearest", "found.distance")

@@ -6,7 +6,10 @@ one operator over them in full.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coffer.operators import captures as X
 from coffer.operators import identity as ID
@@ -196,6 +199,17 @@ SELECT venue, base, quote, CAST(CASE
 FROM usd"""
 
 
+SUGGEST_ALIASES_SQL = f"""WITH known AS ({ALIAS_LOOKUP}),
+names AS (SELECT name, CAST(count(*) AS BIGINT) AS uses FROM (
+  SELECT {ex('exchange')} AS name FROM wallet_registry UNION ALL SELECT {ex('exchange')} FROM legacy_wallets
+  UNION ALL SELECT {ex('exchange')} FROM exchange_snapshots
+  UNION ALL SELECT {ex("regexp_extract(url, '[^/]*$')")} FROM captures WHERE kind = 'label_page' AND status = 200)
+  WHERE name <> '' GROUP BY name)
+SELECT n.name, n.uses, k.canonical AS nearest, CAST(levenshtein(n.name, k.name) AS INTEGER) AS distance
+FROM names n, known k WHERE k.name <> '' AND n.name NOT IN (SELECT name FROM known)
+QUALIFY row_number() OVER (PARTITION BY n.name ORDER BY levenshtein(n.name, k.name), k.canonical) = 1"""
+
+
 def run_classify_captures(spark: SparkSession, root: str) -> DataFrame:
     return X.classify_captures(Tables(spark, root).captures)
 
@@ -263,6 +277,14 @@ def run_canonicalize_exchange_names(spark: SparkSession, root: str) -> DataFrame
     return ID.canonicalize_exchange_names(t.exchange_snapshots, t.venue_aliases)
 
 
+def run_suggest_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """Names from both registries, the exchange snapshots and the addresses of label pages."""
+    t = Tables(spark, root)
+    pages = t.captures.where("kind = 'label_page' and status = 200").select(F.substring_index("url", "/", -1).alias("name"))
+    names = [rows.select(F.col("exchange").alias("name")) for rows in (t.wallet_registry, t.legacy_wallets, t.exchange_snapshots)]
+    return ID.suggest_aliases(reduce(DataFrame.unionByName, names, pages), ID.alias_lookup(t.venue_aliases))
+
+
 def run_search_worklist(spark: SparkSession, root: str) -> DataFrame:
     return ID.search_worklist(Tables(spark, root).venue_aliases)
 

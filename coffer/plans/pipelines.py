@@ -17,8 +17,10 @@ from coffer.functions.keys import address_key, coin_key, exchange_key, is_hex_ad
 from coffer.operators import captures as X
 from coffer.operators.holdings import latest_rows
 from coffer.operators.identity import alias_lookup, canonical_name
-from coffer.operators.registry import REGISTRY_COLUMNS, current_registry, restate_days, typed_exchange_rows
-from coffer.sinks.files import append_by_day, overwrite_days, read_back
+from coffer.operators.registry import (
+    REGISTRY_COLUMNS, current_registry, restate_days, typed_address_rows, typed_exchange_rows, upsert_observations, upsert_registry,
+)
+from coffer.sinks.files import append_by_day, change_days, read_back
 from coffer.sinks.workspace import materialize, new_location
 from coffer.sources.tables import Tables
 
@@ -275,7 +277,7 @@ def off_list_addresses(wallet_registry: DataFrame, captures: DataFrame) -> DataF
 
 
 def ingest_rich_list(captures: DataFrame, wallet_registry: DataFrame, venue_aliases: DataFrame) -> DataFrame:
-    """BTC observations of one rich-list pass: tagged list entries plus own lookups of registered
+    """BTC balances of one rich-list pass: tagged list entries plus own lookups of registered
     addresses the list missed, stamped with the list time.  ``table`` tells the two apart.
     """
     listed = rich_list_balances(captures, venue_aliases)
@@ -311,11 +313,17 @@ def run_rich_list_registry(spark: SparkSession, root: str) -> DataFrame:
     return materialize(spark, rich_list_registry(t.captures, t.venue_aliases, t.wallet_registry), "registry")
 
 
-def run_ingest_rich_list(spark: SparkSession, root: str) -> DataFrame:
+def run_ingest_rich_list(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+    """Store the next registry and append the balances to the address balance table.
+
+    ``table`` is where that table is stored by day; without it, a new one is begun.  Returns the appended
+    balances with their owners, and whether the list or a lookup gave them.
+    """
     t = Tables(spark, root)
     rich_list_registry(t.captures, t.venue_aliases, t.wallet_registry).write.parquet(new_location(spark, "registry"))
-    rows = ingest_rich_list(t.captures, t.wallet_registry, t.venue_aliases)
-    return materialize(spark, rows, "rich_list_observations")
+    rows = materialize(spark, ingest_rich_list(t.captures, t.wallet_registry, t.venue_aliases), "rich_list_pass")
+    append_by_day(rows.select(*ADDRESS_BALANCES), table or new_location(spark, "address_balances"))
+    return rows
 
 
 def run_off_list_addresses(spark: SparkSession, root: str) -> DataFrame:
@@ -425,25 +433,23 @@ def backfill_entity_balances(captures: DataFrame, venue_aliases: DataFrame, as_o
     )
 
 
-def run_backfill_entity_balances(spark: SparkSession, root: str, as_of: str = "2024-12-31", days: int = 42) -> DataFrame:
+def run_backfill_entity_balances(
+    spark: SparkSession, root: str, as_of: str = "2024-12-31", days: int = 42, table: str | None = None
+) -> DataFrame:
     """Restate the affected (exchange, coin, day) keys of the exchange balance table.
 
-    The complete new contents of every touched day are staged first, then only
-    those day partitions are overwritten.
+    ``table`` is where that table is stored by day; other days' files stay as they are.
+    Without it, a new table is stored from the snapshots and the restated rows.
     """
     t = Tables(spark, root)
     restated = materialize(spark, backfill_entity_balances(t.captures, t.venue_aliases, as_of, days), "restated_days")
-    table = new_location(spark, "exchange_balances")
-    stored = typed_exchange_rows(t.exchange_snapshots)
-    append_by_day(stored, table)
-    current = read_back(spark, table, stored.schema, partition="day")
-    touched = restated.select(F.col("date").alias("day")).distinct()
-    affected = current.join(touched, "day", "left_semi").drop("day")
     batch = restated.select(
         F.lit(None).cast("bigint").alias("seq"), "exchange", "chain", "coin", "balance", "source", "create_time"
     )
-    staged = materialize(spark, restate_days(affected, batch).withColumn("day", F.to_date("create_time")), "staged_days")
-    overwrite_days(staged, table)
+    if table:
+        change_days(spark, table, batch, restate_days)
+    else:
+        append_by_day(restate_days(typed_exchange_rows(t.exchange_snapshots), batch), new_location(spark, "exchange_balances"))
     return restated
 
 
@@ -456,16 +462,21 @@ def last_fill_day(as_of: str) -> "F.Column":
     return F.when(t == F.date_trunc("DAY", t).cast("timestamp_ntz"), F.date_sub(F.to_date(t), 1)).otherwise(F.to_date(t))
 
 
-def anchor_and_fill(points: DataFrame, start: str, as_of: str) -> DataFrame:
+def anchor_and_fill(points: DataFrame, start: str, as_of: str, backdate_first: bool = False) -> DataFrame:
     """Dense end-of-day history from chart points.
 
     On one date the later point wins.  Points before ``start`` are dropped,
     except that the last earlier point moves onto ``start`` when no point
     falls on it.  From the first remaining date, every day whose 23:59:59 is
     before ``as_of`` carries the last balance forward.
+
+    With ``backdate_first``, a series that begins after ``start`` has its first point moved back to it.
     """
     start_d = date_literal(start)
     daily = latest_rows(points, ["address", "coin", "date"], ["position", "seq"])
+    if backdate_first:
+        first = F.min("date").over(Window.partitionBy("address", "coin"))
+        daily = daily.withColumn("date", F.when(F.col("date") == first, F.least("date", start_d)).otherwise(F.col("date")))
     anchored = daily.withColumn("_orig_date", F.col("date")).withColumn("date", F.greatest(F.col("date"), start_d))
     anchored = latest_rows(anchored, ["address", "coin", "date"], ["_orig_date"])
     w = Window.partitionBy("address", "coin").orderBy("date")
@@ -489,11 +500,13 @@ def backfill_address_history(captures: DataFrame, start: str, as_of: str) -> Dat
 
 
 def run_backfill_address_history(
-    spark: SparkSession, root: str, start: str = "2019-11-01", as_of: str = "2025-01-01 00:00:00"
+    spark: SparkSession, root: str, start: str = "2019-11-01", as_of: str = "2025-01-01 00:00:00", table: str | None = None
 ) -> DataFrame:
-    """Build the history and upsert it into the address balance table on (address, coin, create_time)."""
-    from coffer.operators.registry import typed_address_rows, upsert_observations
+    """Build the history and upsert it into the address balance table on (address, coin, create_time).
 
+    ``table`` is where that table is stored by day; other days' files stay as they are.
+    Without it, a new table is stored from the snapshots and the history.
+    """
     t = Tables(spark, root)
     history = materialize(spark, backfill_address_history(t.captures, start, as_of), "chart_history")
     X.chart_rejects(t.captures).write.parquet(new_location(spark, "chart_rejects"))
@@ -501,19 +514,18 @@ def run_backfill_address_history(
         "address", "coin", "create_time", "balance", F.lit("chart_history").alias("source"),
         F.lit(None).cast("bigint").alias("seq"),
     )
-    table = new_location(spark, "address_balances")
-    stored = typed_address_rows(t.address_snapshots)
-    append_by_day(stored, table)
-    current = read_back(spark, table, stored.schema, partition="day")
-    touched = incoming.select(F.to_date("create_time").alias("day")).distinct()
-    affected = current.join(touched, "day", "left_semi").drop("day")
-    merged = upsert_observations(affected, incoming).withColumn("day", F.to_date("create_time"))
-    overwrite_days(materialize(spark, merged, "staged_days"), table)
+    if table:
+        change_days(spark, table, incoming, upsert_observations)
+    else:
+        merged = upsert_observations(typed_address_rows(t.address_snapshots), incoming)
+        append_by_day(merged, new_location(spark, "address_balances"))
     return history
 
 
 # ---------------------------------------------------------------- explorer pages
 
+ADDRESS_BALANCES = ["address", "coin", "create_time", "balance", "source", "seq"]
+
 
 def page_run_totals(captures: DataFrame) -> DataFrame:
     """Exchange snapshots summed from one collection run's page reads, with observed-address counts."""
@@ -526,42 +538,42 @@ def page_run_totals(captures: DataFrame) -> DataFrame:
     return grouped.where(F.col("addresses") > 0).withColumn("chain", F.lit("multiple"))
 
 
-def ingest_page_balances(captures: DataFrame, wallet_registry: DataFrame, as_of: str) -> DataFrame:
-    """One explorer-page pass: seed registry rows, per-address observations and per-run exchange sums.
+def ingest_page_balances(
+    captures: DataFrame, wallet_registry: DataFrame, seed_addresses: DataFrame, as_of: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """One explorer-page pass: ``(registry, address balances, exchange totals)``.
 
-    The seeds are the (exchange, address) pairs the pages were fetched for.
-    ``table`` names which output a row belongs to.
+    First the addresses that users list by hand are registered; an address that is listed again takes its
+    last line, and known ones keep their first-seen time.  Then the balances on the pages of registered addresses
+    are recorded, and summed for each exchange and collection run.
     """
-    from coffer.operators.registry import upsert_registry
-
-    pages = X.extract_page_balances(captures)
-    seeds = pages.select(
-        address_key("address").alias("address"),
-        "exchange",
-        F.when(is_hex_address(strip_ws("address")), F.lit("ETH")).otherwise(F.lit("BTC")).alias("chain"),
-        F.lit(None).cast("string").alias("tag"),
-        F.struct("seq").alias("ord"),
-    )
-    registry = upsert_registry(current_registry(wallet_registry), seeds, as_of, "page_scrape")
-    observations = pages.where(F.col("balance").isNotNull()).select(
-        F.lit("address_balances").alias("table"), "seq", "address", "exchange", "coin", "balance",
-        F.col("fetched_at").alias("create_time"), F.lit("page_scrape").alias("source"),
+    seeds = seed_addresses.select(
+        address_key("address").alias("address"), exchange_key("exchange").alias("exchange"), coin_key("chain").alias("chain"),
+        "tag", F.struct("seq").alias("ord"),
     )
-    totals = page_run_totals(captures).select(
-        F.lit("exchange_balances").alias("table"), F.col("run_id").alias("seq"), F.lit(None).cast("string").alias("address"),
-        "exchange", "coin", "balance", "create_time", F.lit("page_sum").alias("source"),
+    registry = upsert_registry(current_registry(wallet_registry), seeds, as_of, "seed_list")
+    pages = captures.where(F.col("kind") == "balance_page").withColumn("_key", address_key("address"))
+    pages = pages.join(registry.select(F.col("address").alias("_key")), "_key", "left_semi").drop("_key")
+    read = X.extract_page_balances(pages).where(F.col("balance").isNotNull())
+    balances = read.select(
+        address_key("address").alias("address"), "coin", F.col("fetched_at").alias("create_time"), "balance",
+        F.lit("page_scrape").alias("source"), "seq",
     )
-    seeded = registry.join(seeds.select("address").distinct(), "address", "left_semi").select(
-        F.lit("address_registry").alias("table"), F.lit(None).cast("bigint").alias("seq"), "address", "exchange",
-        F.lit(None).cast("string").alias("coin"), F.lit(None).cast(AMOUNT).alias("balance"),
-        F.col("modify_time").alias("create_time"), "source",
+    totals = page_run_totals(pages).select(
+        "run_id", "exchange", "chain", "coin", "balance", "addresses", F.lit("page_sum").alias("source"), "create_time"
     )
-    return observations.unionByName(totals).unionByName(seeded)
+    return registry, balances, totals
 
 
 def run_ingest_page_balances(spark: SparkSession, root: str, as_of: str = "2025-01-01 00:00:00") -> DataFrame:
+    """Store the next registry, the address balances and the exchange totals as three tables; returns the totals."""
     t = Tables(spark, root)
-    return materialize(spark, ingest_page_balances(t.captures, t.wallet_registry, as_of), "page_pass")
+    registry, balances, totals = ingest_page_balances(t.captures, t.wallet_registry, t.seed_addresses, as_of)
+    registry = materialize(spark, registry, "registry")
+    append_by_day(balances, new_location(spark, "address_balances"))
+    stored = new_location(spark, "exchange_balances")
+    append_by_day(totals, stored)
+    return read_back(spark, stored, totals.schema)
 
 
 def run_page_run_totals(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coffer.functions.amounts import AMOUNT
@@ -22,6 +22,7 @@ from coffer.functions.formatting import (
 )
 from coffer.functions.keys import exchange_key
 from coffer.operators.holdings import (
+    COINS,
     address_observations,
     address_owners,
     attributed_closes,
@@ -272,23 +273,23 @@ def weekly_change(
         add_period,
         ["period"],
     )
-    wide = pivot_coins(_as_totals(closes), ["exchange", "period"])
-    rounded_cols = [rounded(F.col(c), REPORT_SCALE[c]).alias(c) for c in ("BTC", "ETH", "USDT")]
-    wide = wide.select("exchange", "period", *rounded_cols, "update_time")
-    earlier = wide.where("period = 'from'").drop("period")
-    later = wide.where("period = 'to'").drop("period")
-    joined = earlier.alias("f").join(later.alias("t"), "exchange", "left")
+    def total(period: str, coin: str) -> Column:
+        held = F.sum(F.when((F.col("period") == period) & (F.col("coin") == coin), F.col("balance")))
+        return rounded(F.coalesce(held, F.lit(0)).cast(AMOUNT), REPORT_SCALE[coin]).alias(f"{coin}_{period}")
+
+    def newest(period: str) -> Column:
+        return F.max(F.when(F.col("period") == period, F.col("create_time"))).alias(f"{period}_time")
+
+    periods = ("from", "to")
+    wide = closes.groupBy("exchange").agg(
+        *[total(p, c) for c in COINS for p in periods], *[newest(p) for p in periods]
+    ).where("from_time is not null")
     cols = [F.col("exchange").alias("market")]
-    for c in ("BTC", "ETH", "USDT"):
-        scale = REPORT_SCALE[c]
-        to_value = F.coalesce(F.col(f"t.{c}"), F.lit(0))
-        cols += [
-            rounded(F.col(f"f.{c}"), scale).alias(f"{c}_from"),
-            rounded(to_value, scale).alias(f"{c}_to"),
-            exact_difference(to_value, F.col(f"f.{c}"), scale).alias(f"{c}_change"),
-        ]
-    cols += [F.col("f.update_time").alias("from_time"), F.col("t.update_time").alias("to_time")]
-    report = joined.select(*cols)
+    for c in COINS:
+        change = exact_difference(F.col(f"{c}_to"), F.col(f"{c}_from"), REPORT_SCALE[c])
+        cols += [f"{c}_from", f"{c}_to", change.alias(f"{c}_change")]
+    cols += ["from_time", "to_time"]
+    report = wide.select(*cols)
     ranks = venue_ranks.select(exchange_key("exchange").alias("market"), "rank").groupBy("market").agg(
         F.min("rank").alias("rank")
     )

@@ -6,12 +6,14 @@ prints small decimals in scientific notation (``1E-8``).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, StructField, StructType
 
+from coffer.sinks.workspace import materialize
+
 
 def write_report_csv(report: DataFrame, columns: Sequence[str], path: str, order_by: Sequence[str]) -> str:
     """Write ``columns`` of ``report`` as CSV with a header, rows in ``order_by`` order."""
@@ -63,6 +65,19 @@ def overwrite_days(df: DataFrame, path: str, day_col: str = "day") -> str:
     return path
 
 
+def change_days(spark, table: str, incoming: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> str:
+    """Merge rows into a stored table in place, reading and rewriting only the days that they touch.
+
+    ``merge(stored, incoming)`` gives the new contents of these days.  They are staged before
+    anything is overwritten, so a failure leaves the table as it was.
+    """
+    days = incoming.select(F.to_date("create_time").alias("day")).distinct().collect()  # one row for each calendar day
+    stored = read_back(spark, table, incoming.schema, partition="day")
+    touched = stored.where(F.col("day").isin([r["day"] for r in days])).drop("day")
+    merged = merge(touched, incoming).withColumn("day", F.to_date("create_time"))
+    return overwrite_days(materialize(spark, merged, "changed_days"), table)
+
+
 def read_back(spark, path: str, schema: StructType, partition: str | None = None) -> DataFrame:
     """Read a table this job wrote, with the schema it was written with.
 

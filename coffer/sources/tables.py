@@ -52,6 +52,7 @@ SCHEMAS: dict[str, StructType] = {
     "legacy_address_facts": _schema(
         ("id", L), ("address", S), ("balance", DecimalType(38, 10)), ("currency", S), ("create_time", TS),
     ),
+    "seed_addresses": _schema(("seq", L), ("exchange", S), ("chain", S), ("address", S), ("tag", S)),
     "venue_aliases": _schema(("seq", L), ("exchange", S), ("search_name", S)),
     "venue_ranks": _schema(("exchange", S), ("rank", I)),
     "stable_assets": _schema(("venue", S), ("currency", S)),

@@ -55,8 +55,8 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, float) and v != v:
-        return None
+    if isinstance(v, float):  # shares; engines turn decimals into doubles with different last bits
+        return None if v != v else f"{v:.12g}"
     if isinstance(v, decimal.Decimal):
         return "0" if v == 0 else str(v.normalize())
     if isinstance(v, datetime.datetime):

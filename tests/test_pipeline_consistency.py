@@ -24,13 +24,17 @@ def test_ingest_rich_list_parts(spark, data_dir):
     assert looked_up <= missed
 
 
-def test_ingest_page_balances_totals_match_run_totals(spark, data_dir):
-    t = Tables(spark, os.path.join(data_dir, "sf0.01"))
-    out = pipelines.ingest_page_balances(t.captures, t.wallet_registry, "2025-01-01 00:00:00")
-    totals = out.where(F.col("table") == "exchange_balances").select(
-        F.col("seq").alias("run_id"), "exchange", "coin", "balance", "create_time"
-    )
-    single = pipelines.page_run_totals(t.captures).select("run_id", "exchange", "coin", "balance", "create_time")
-    assert canonical_rows(totals.collect()) == canonical_rows(single.collect())
-    observed = out.where(F.col("table") == "address_balances")
-    assert observed.where(F.col("balance").isNull()).count() == 0
+def test_ingest_page_balances_of_registered_addresses(spark, data_dir):
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    registry, balances, totals = pipelines.ingest_page_balances(t.captures, t.wallet_registry, t.seed_addresses, "2025-01-01 00:00:00")
+    owners = {r.address: r for r in registry.collect()}
+    seeds = {}
+    for r in t.seed_addresses.orderBy("seq").collect():
+        name = r.address.strip()
+        seeds[name.lower() if name.lower().startswith("0x") else name] = r
+    assert set(seeds) <= set(owners) and len(owners) == registry.count()
+    assert all(owners[a].exchange == r.exchange.strip().lower() and owners[a].tag == r.tag for a, r in seeds.items())
+    read = balances.collect()
+    assert read and all(r.address in owners and r.balance is not None for r in read)
+    assert sum(r.balance for r in read) == sum(r.balance for r in totals.collect())
+    assert len(read) == sum(r.addresses for r in totals.collect())
