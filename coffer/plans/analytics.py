@@ -164,27 +164,29 @@ def table_freshness(address_snapshots: DataFrame, exchange_snapshots: DataFrame)
     return a.unionByName(e)
 
 
-def balance_rejects(address_snapshots: DataFrame, exchange_snapshots: DataFrame) -> DataFrame:
-    """Snapshot rows of either table whose balance text is unusable, with the reason."""
-    a = address_snapshots.select(
-        F.lit("address_snapshots").alias("table"), "seq", amount_reject_reason("balance").alias("reject_reason")
-    )
-    e = exchange_snapshots.select(
-        F.lit("exchange_snapshots").alias("table"), "seq", amount_reject_reason("balance").alias("reject_reason")
-    )
-    return a.unionByName(e).where(F.col("reject_reason").isNotNull())
+def typed_or_rejected(snapshots: DataFrame) -> DataFrame:
+    """Snapshots with the balance typed as decimal(38,18), or a ``reject_reason`` where that fails."""
+    typed = snapshots.withColumn("_typed", parse_amount("balance"))
+    reason = F.when(F.col("_typed").isNull(), amount_reject_reason("balance"))
+    return typed.withColumn("reject_reason", reason).withColumn("balance", F.col("_typed")).drop("_typed")
 
 
 def run_validate_balance_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine unusable balances: typed rows go to day-partitioned tables, rejects to a rejects table."""
+    """Quarantine unusable balances: usable rows are stored typed and by day, the others apart with their reason.
+
+    Each table is read and typed once, and written once to two folders, ``usable=true`` and ``usable=false``.
+    """
     t = Tables(spark, root)
-    addr, exch = t.address_snapshots, t.exchange_snapshots
-    for name, df in (("address_balances", addr), ("exchange_balances", exch)):
-        typed = df.withColumn("balance", parse_amount("balance")).where(F.col("balance").isNotNull())
-        append_by_day(typed, new_location(spark, name))
-    path = new_location(spark, "balance_rejects")
-    balance_rejects(addr, exch).write.parquet(path)
-    return spark.read.schema("table string, seq bigint, reject_reason string").parquet(path)
+    rejects = []
+    for name in ("address_snapshots", "exchange_snapshots"):
+        path = new_location(spark, name)
+        judged = typed_or_rejected(getattr(t, name))
+        usable = F.col("reject_reason").isNull()
+        judged = judged.withColumns({"usable": usable, "day": F.when(usable, F.to_date("create_time"))})
+        judged.hint("rebalance", "usable", "day").write.partitionBy("usable", "day").parquet(path)
+        stored = spark.read.schema("seq bigint, reject_reason string, usable boolean, day date").parquet(path)
+        rejects.append(stored.where("not usable").select(F.lit(name).alias("table"), "seq", "reject_reason"))
+    return rejects[0].unionByName(rejects[1])
 
 
 def exchange_restatements(exchange_snapshots: DataFrame) -> DataFrame:

@@ -57,7 +57,8 @@ def test_history_is_merged_into_its_days(spark, data_dir, tmp_path):
 
 def test_replay_gives_the_same_tables_again(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "sf0.001"))
-    first, second = (replay_captures(spark, t.captures, t.venue_aliases, "2025-01-01 00:00:00", "2024-12-15") for _ in range(2))
+    captures = t.captures.where("fetched_at >= '2024-06-01' or kind like 'entity%'")  # few days, so few files
+    first, second = (replay_captures(spark, captures, t.venue_aliases, "2025-01-01 00:00:00", "2024-12-15") for _ in range(2))
     for a, b in zip(first, second):
         rows = canonical_rows(a.collect())
         assert rows and rows == canonical_rows(b.collect())
