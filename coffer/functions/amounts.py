@@ -85,14 +85,17 @@ def _typed(t: Column) -> Column:
     )
 
 
-def amount_reject_reason(col: Column | str) -> Column:
-    """Why balance text is unusable: 'empty', 'not_a_number', 'out_of_range', or null."""
+def amount_reject_reason(col: Column | str, typed: Column | None = None) -> Column:
+    """Why balance text is unusable: 'empty', 'not_a_number', 'out_of_range', or null.
+
+    ``typed`` is the text as ``parse_amount`` reads it, where a row has that already.
+    """
     c = F.col(col) if isinstance(col, str) else col
     t = strip_ws(c)
     return (
         F.when(c.isNull() | (F.length(t) == 0), F.lit("empty"))
         .when(~t.rlike(_NUMBER), F.lit("not_a_number"))
-        .when(_typed(t).isNull(), F.lit("out_of_range"))
+        .when((_typed(t) if typed is None else typed).isNull(), F.lit("out_of_range"))
     )
 
 

@@ -167,7 +167,7 @@ def table_freshness(address_snapshots: DataFrame, exchange_snapshots: DataFrame)
 def typed_or_rejected(snapshots: DataFrame) -> DataFrame:
     """Snapshots with the balance typed as decimal(38,18), or a ``reject_reason`` where that fails."""
     typed = snapshots.withColumn("_typed", parse_amount("balance"))
-    reason = F.when(F.col("_typed").isNull(), amount_reject_reason("balance"))
+    reason = amount_reject_reason("balance", F.col("_typed"))
     return typed.withColumn("reject_reason", reason).withColumn("balance", F.col("_typed")).drop("_typed")
 
 

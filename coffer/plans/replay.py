@@ -7,6 +7,7 @@ or the given moment, so a second run gives the same tables.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +16,7 @@ from pyspark.sql import functions as F
 from coffer.operators.holdings import latest_rows
 from coffer.plans import pipelines
 from coffer.plans.reports import current_reserves
-from coffer.sinks.files import append_by_day, read_back
-from coffer.sinks.workspace import materialize, new_location
+from coffer.sinks.workspace import materialize
 from coffer.sources.tables import SCHEMAS, Tables
 
 #: Where sources disagree on an address's balance at one time, the later one in this list counts.
@@ -54,10 +54,10 @@ def rebuilt_address_balances(captures: DataFrame, registry: DataFrame, venue_ali
     history = pipelines.backfill_address_history(captures, start, as_of).withColumns({
         "source": F.lit("chart_history"), "seq": F.lit(None).cast("long"),
     })
-    rows = accounts.select(*columns)
-    for more in (lists, pages, history):
-        rows = rows.unionByName(more.select(*columns))
-    rows = rows.where(F.col("balance").isNotNull()).join(registry.select("address"), "address", "left_semi")
+    # each kind is decoded and stored by itself, so that no plan holds the decoding of all
+    kinds = {"accounts": accounts, "rich_lists": lists, "pages": pages, "charts": history}
+    stored = [materialize(captures.sparkSession, rows.select(*columns), f"replayed_{name}") for name, rows in kinds.items()]
+    rows = reduce(DataFrame.unionByName, stored).where(F.col("balance").isNotNull()).join(registry.select("address"), "address", "left_semi")
     rows = rows.withColumn("_rank", F.array_position(F.array(*map(F.lit, PRECEDENCE)), F.col("source")))
     return latest_rows(rows, ["address", "coin", "create_time"], ["_rank", "seq", "balance"]).select(*columns)
 
@@ -81,11 +81,7 @@ def replay_captures(
     registry = materialize(spark, rebuilt_registry(spark, captures, venue_aliases, as_of), "registry")
     balances = rebuilt_address_balances(captures, registry, venue_aliases, start, as_of)
     reserves = rebuilt_exchange_balances(captures, venue_aliases, as_of)
-    stored = [registry]
-    for name, rows in (("address_balances", balances), ("exchange_balances", reserves)):
-        table = append_by_day(rows, new_location(spark, name))
-        stored.append(read_back(spark, table, rows.schema))
-    return Replay(*stored)
+    return Replay(registry, *(materialize(spark, rows, name) for name, rows in (("address_balances", balances), ("exchange_balances", reserves))))
 
 
 def run_replay_captures(
