@@ -1,17 +1,19 @@
-"""Scoring texts by a Katz backoff model of word pairs.
+"""Scoring texts by a Katz backoff model of word triples, pairs and single words.
 
-The model gives a word after another one its discounted share of what followed
-there in training.  Pairs that training never saw fall back to the word's own
-probability, times a weight of the first word that makes all probabilities
-after it sum to one.  Rare counts are discounted by Good and Turing's estimate.
+The model gives a word after two others its discounted share of what followed
+them in training.  A triple that training doesn't hold twice falls back to the pair of its last
+two words, and an unseen pair to the word alone, each times a weight of the words before
+that makes all probabilities after them sum to one.  Rare counts are discounted by Good and Turing's
+estimate; triples seen once are left out, as they say little and are most of all triples.
 
 Corpora hold far too many pairs for one table in memory, and far too many
 tokens to join each one by itself.  So texts are gathered into chunks, and each
-chunk asks for every distinct word or pair just once.  The counts lie in parts
-by a hash of the word or pair.  A part gets the keys of all chunks, adds up what they
+chunk asks for every distinct word, pair or triple just once.  The counts lie in parts
+by a hash of what is counted.  A part gets the keys of all chunks, adds up what they
 counted in training, and answers each chunk in the order of its keys.  That happens
-three times: for word counts, pair counts and backoff weights.  No word
-or pair, however common, brings a part more than one key from each chunk.
+three times: for words and pairs; for triples and the weights of words; and for the
+weights of pairs.  A triple is asked for only if training holds both its pairs twice.  No word, pair
+or triple, however common, brings a part more than one key from each chunk.
 
 Defined cases: a null text is scored like an empty one, which is an end token only;
 words that training never saw share the probability of one unknown word; a
@@ -20,7 +22,8 @@ document without an id belongs to training; an empty table gives an empty result
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -41,7 +44,7 @@ PART_TOKENS = 1 << 20
 RARE = 5
 
 CHUNKS = "chunk long, doc_ids array<long>, held array<boolean>, sizes array<long>, words binary, tokens binary"
-ASKED = "part int, chunk long, keys binary, counts binary, extra binary"
+ASKED = "part int, step string, chunk long, keys binary, counts binary, extra binary"
 ANSWERS = "chunk long, part int, step string, answer binary"
 
 
@@ -101,6 +104,12 @@ def _chunks(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(gather, CHUNKS)
 
 
+def _mixed(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """A hash of two hashes in their order."""
+    mixed = first * np.uint64(0x9E3779B97F4A7C15) + second
+    return (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+
+
 class Chunk:
     """A chunk's arrays, and the order in which its keys are dealt to the parts."""
 
@@ -117,8 +126,24 @@ class Chunk:
         before = np.concatenate(([0], self.tokens[:-1]))
         codes, self.pair_of = np.unique(before * len(self.words) + self.tokens, return_inverse=True)
         self.first, self.second = np.divmod(codes, len(self.words))
-        mixed = self.words[self.first] * np.uint64(0x9E3779B97F4A7C15) + self.words[self.second]
-        self.pair_keys = (mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        self.pair_keys = _mixed(self.words[self.first], self.words[self.second])
+
+    def triples(self, pair_counts: np.ndarray) -> None:
+        """The distinct triples that training may hold twice, as it does both their pairs.
+
+        Sets their keys, first and last pair, the tokens that end one, and which one each of these
+        ends; also the pairs whose weight matters, because something may have followed them twice.
+        """
+        often = pair_counts[self.pair_of] > 1
+        self.ends = np.flatnonzero(often[1:] & often[:-1] & (self.tokens[:-1] > 0)) + 1
+        codes, self.triple_of = np.unique(
+            self.pair_of[self.ends - 1] * len(self.words) + self.tokens[self.ends], return_inverse=True
+        )
+        self.first_pair, last = np.divmod(codes, len(self.words))
+        self.last_pair = np.zeros(len(codes), np.int64)
+        self.last_pair[self.triple_of] = self.pair_of[self.ends]
+        self.triple_keys = _mixed(self.pair_keys[self.first_pair], self.words[last])
+        self.weighted = np.flatnonzero((pair_counts > 1) & (self.second > 0))
 
     def _dealt(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The order of the keys, and where each part starts in it; a part is a range of keys."""
@@ -126,14 +151,18 @@ class Chunk:
         edges = np.array([part * 2**64 // self.parts for part in range(self.parts)], np.uint64)
         return order, np.append(np.searchsorted(keys[order], edges), len(keys))
 
-    def ask(self, keys: np.ndarray, counts: np.ndarray, extra: np.ndarray | None = None) -> Iterator[dict]:
+    def trained(self, of: np.ndarray, keys: np.ndarray, at: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """How often each key occurs in training, if the tokens ``at`` these places have the keys ``of``."""
+        return np.bincount(of[self.training[at]], minlength=len(keys)).astype(np.uint64)
+
+    def ask(self, step: str, keys: np.ndarray, counts: np.ndarray, extra: np.ndarray | None = None) -> Iterator[dict]:
         """A row for each part that holds some of the keys."""
         order, cuts = self._dealt(keys)
         for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
                 own = order[a:b]
                 yield {
-                    "part": part, "chunk": self.id, "keys": _planes(keys[own]), "counts": _planes(counts[own]),
+                    "part": part, "step": step, "chunk": self.id, "keys": _planes(keys[own]), "counts": _planes(counts[own]),
                     "extra": None if extra is None else _planes(extra[own]),
                 }
 
@@ -146,11 +175,17 @@ class Chunk:
         return found
 
 
-def _answered(asked: DataFrame, step: str) -> DataFrame:
+ASKED_SCHEMA = pa.schema([
+    ("part", pa.int32()), ("step", pa.string()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
+    ("extra", pa.binary()),
+])
+
+
+def _answered(asked: DataFrame, name: str) -> DataFrame:
     """Each part's answers to the chunks, and a row without a chunk that sums up the part.
 
-    For words and pairs, the answer is twice the count in training, plus one for the
-    first chunk that asks.  For weights it is the backoff weight, see _weights.
+    For counts, the answer is twice the count in training, plus one for the
+    first chunk that asks.  Where chunks send shares (see _shares), it is the backoff weight.
     """
 
     def merge(table: pa.Table) -> pa.Table:
@@ -159,10 +194,10 @@ def _answered(asked: DataFrame, step: str) -> DataFrame:
         ends = np.cumsum([len(k) for k in keys])
         known, first, where = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         counts = np.concatenate([_from_planes(r["counts"], "u8") for r in rows]).astype(np.float64)
-        if step == "weight":
-            extra = np.concatenate([_from_planes(r["extra"], "f4").reshape(-1, 2) for r in rows]).astype(np.float64)
-            left, seen = (np.bincount(where, extra[:, i]) for i in (0, 1))
-            answer = _weights(counts[first], left, seen)[where].astype("f4")
+        if rows[0]["extra"] is not None:
+            extra = np.concatenate([_from_planes(r["extra"], "f8").reshape(-1, 2) for r in rows])
+            kept, lower = (np.bincount(where, extra[:, i]) for i in (0, 1))
+            answer = _weights(counts[first], kept, lower)[where]
             summary = np.zeros(0)
         else:
             totals = np.bincount(where, counts).astype(np.uint64)
@@ -171,27 +206,24 @@ def _answered(asked: DataFrame, step: str) -> DataFrame:
             summary = np.concatenate((
                 [totals.sum(), np.count_nonzero(totals)], np.bincount(np.minimum(totals, RARE + 2).astype(np.int64), minlength=RARE + 3)
             )).astype(np.float64)
-        part = rows[0]["part"]
-        out = [
-            {"chunk": r["chunk"], "part": part, "step": step, "answer": _planes(answer[b - len(k) : b])}
-            for r, k, b in zip(rows, keys, ends)
-        ]
-        return pa.Table.from_pylist([*out, {"chunk": None, "part": part, "step": step, "answer": summary.tobytes()}], schema)
+        own = {"part": rows[0]["part"], "step": rows[0]["step"]}
+        out = [{**own, "chunk": r["chunk"], "answer": _planes(answer[b - len(k) : b])} for r, k, b in zip(rows, keys, ends)]
+        return pa.Table.from_pylist([*out, {**own, "chunk": None, "answer": summary.tobytes()}], schema)
 
     schema = pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("step", pa.string()), ("answer", pa.binary())])
-    answered = asked.groupBy("part").applyInArrow(merge, ANSWERS)
-    return materialize(asked.sparkSession, answered, f"katz-{step}s")
+    answered = asked.groupBy("part", "step").applyInArrow(merge, ANSWERS)
+    return materialize(asked.sparkSession, answered, f"katz-{name}")
 
 
-def _weights(count: np.ndarray, left: np.ndarray, seen: np.ndarray) -> np.ndarray:
-    """Backoff weights of words with a count, the count that discounts left over, and the probability of seen followers.
+def _weights(count: np.ndarray, kept: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Backoff weights of words or pairs with a count, from the discounted counts and lower probabilities of their followers.
 
-    A word followed by frequent ones only leaves nothing over; it counts as
+    What is followed by frequent words only leaves nothing over; it counts as
     followed once more by something unseen, and its weight is negative to say so.
     """
-    none = left <= 0
-    rest = np.maximum(1 - seen, 1e-9)
-    weight = np.where(none, 1.0, left) / np.where(none, count + 1, np.maximum(count, 1)) / rest
+    left = count - kept
+    none = left <= 1e-9 * count
+    weight = np.where(none, 1.0, left) / np.where(none, count + 1, np.maximum(count, 1)) / np.maximum(1 - lower, 1e-12)
     return np.where(count == 0, 1.0, np.where(none, -weight, weight))
 
 
@@ -222,11 +254,25 @@ def good_turing(of: list[float]) -> tuple[float, ...]:
     return tuple(out)
 
 
-def _totals(answered: DataFrame) -> Totals:
-    """Sums over the parts' summaries, one short row for each part."""
-    rows = answered.where("chunk is null").select("answer").collect()
-    summed = np.sum([np.frombuffer(r["answer"]) for r in rows], axis=0) if rows else np.zeros(RARE + 5)
-    return Totals(summed[0], summed[1], good_turing(summed[2:].tolist()))
+def _summary(answered: DataFrame, step: str) -> np.ndarray:
+    """Tokens, distinct keys and how many keys have each count, added up over one short row for each part."""
+    rows = answered.where((F.col("step") == step) & F.col("chunk").isNull()).select("answer").collect()
+    return np.sum([np.frombuffer(r["answer"]) for r in rows], axis=0) if rows else np.zeros(RARE + 5)
+
+
+def _pair_totals(answered: DataFrame) -> Totals:
+    tokens, distinct, *of = _summary(answered, "pair").tolist()
+    return Totals(tokens, distinct, good_turing(of))
+
+
+def _triple_totals(answered: DataFrame, tokens: int) -> Totals:
+    """Totals of the triples that training holds twice or more, given how many ``tokens`` end one.
+
+    Not every triple seen once was asked for, but all others were, so those seen once are the rest.
+    """
+    asked, _, *of = _summary(answered, "triple").tolist()
+    of[1] = tokens - (asked - of[1])
+    return Totals(tokens, sum(of[2:]), (0.0, *good_turing(of)[1:]))
 
 
 @dataclass(frozen=True)
@@ -242,37 +288,71 @@ class WordModel:
 
 
 def _word_model(answered: DataFrame) -> WordModel:
-    totals = _totals(answered)
-    rows = answered.where("chunk is null").select("answer").collect()
-    of = np.sum([np.frombuffer(r["answer"])[2:] for r in rows], axis=0) if rows else np.zeros(RARE + 3)
+    tokens, distinct, *of = _summary(answered, "word").tolist()
+    totals = Totals(tokens, distinct, good_turing(of))
     taken = sum((1 - d) * r * of[r] for r, d in enumerate(totals.discounts, 1))
     unknown = max(taken, 1.0) / (totals.tokens + (taken < 1))
     return WordModel(totals, (1 - unknown) / max(totals.tokens - taken, 1.0), unknown)
 
 
-def _ask(chunks: DataFrame, parts: int, pairs: bool) -> DataFrame:
-    """The distinct words or pairs of every chunk, with their counts in training."""
+def _backed_off(totals: Totals, seen: np.ndarray, before: np.ndarray, weight: np.ndarray, lower: np.ndarray) -> np.ndarray:
+    """Probabilities of words ``seen`` so often after something with the count ``before``, or its weight times the ``lower`` ones."""
+    kept = totals.discounted(seen)
+    return np.where(kept > 0, kept / np.maximum(before + (weight < 0), 1), np.abs(weight) * lower)
+
+
+def _shares(totals: Totals, answer: np.ndarray, before: np.ndarray, lower: np.ndarray, size: int) -> np.ndarray:
+    """Discounted counts and lower probabilities of what follows each of ``size`` words or pairs.
+
+    Each follower is added by the first chunk that asked for it, so that all chunks together add it once.
+    """
+    kept = totals.discounted(answer >> np.uint64(1))
+    own = np.flatnonzero((answer & np.uint64(1) == 1) & (kept > 0))
+    return np.stack([np.bincount(before[own], values[own], size) for values in (kept, lower)], axis=1)
+
+
+def _ask_counts(chunks: DataFrame, parts: int) -> DataFrame:
+    """The distinct words and pairs of every chunk, with their counts in training."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 chunk = Chunk(batch.slice(k, 1).to_pylist()[0], parts)
-                if pairs:
-                    chunk.pairs()
-                keys, of = (chunk.pair_keys, chunk.pair_of) if pairs else (chunk.words, chunk.tokens)
-                counts = np.bincount(of[chunk.training], minlength=len(keys)).astype(np.uint64)
-                yield pa.RecordBatch.from_pylist(list(chunk.ask(keys, counts)), ASKED_SCHEMA)
+                chunk.pairs()
+                for step, keys, of in (("word", chunk.words, chunk.tokens), ("pair", chunk.pair_keys, chunk.pair_of)):
+                    yield pa.RecordBatch.from_pylist(list(chunk.ask(step, keys, chunk.trained(of, keys))), ASKED_SCHEMA)
 
     return chunks.mapInArrow(ask, ASKED)
 
 
-ASKED_SCHEMA = pa.schema([
-    ("part", pa.int32()), ("chunk", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()), ("extra", pa.binary())
-])
+class Replies:
+    """What the parts answered to one chunk, by step."""
+
+    def __init__(self, chunk: Chunk, rows: list[dict]):
+        self.chunk = chunk
+        self.by_step: dict[str, dict[int, bytes]] = defaultdict(dict)
+        for r in rows:
+            self.by_step[r["step"]][r["part"]] = r["answer"]
+        self.words = self.counts("word", chunk.words)
+        self.pairs = self.counts("pair", chunk.pair_keys)
+
+    def answers(self, step: str, keys: np.ndarray, kind: str) -> np.ndarray:
+        return self.chunk.answers(keys, self.by_step[step], kind)
+
+    def counts(self, step: str, keys: np.ndarray) -> np.ndarray:
+        return self.answers(step, keys, "u8") >> np.uint64(1)
+
+    def pair_probability(self, words: WordModel, pairs: Totals) -> np.ndarray:
+        """The probability of each distinct pair's second word after its first."""
+        first, second = self.chunk.first, self.chunk.second
+        weight = self.answers("word weight", self.chunk.words, "f8")[first]
+        return _backed_off(pairs, self.pairs, self.words[first], weight, words.probability(self.words[second]))
 
 
-def _with_answers(chunks: DataFrame, answered: list[DataFrame], parts: int, finish, schema: str) -> DataFrame:
-    """Call ``finish`` with every chunk and its answers by step, and make a table of what it returns."""
+def _with_answers(
+    chunks: DataFrame, answered: list[DataFrame], parts: int, finish: Callable[[Chunk, Replies], pa.Table], schema: str
+) -> DataFrame:
+    """Call ``finish`` with every chunk and the answers it got, and make a table of what it returns."""
     answers = answered[0]
     for more in answered[1:]:
         answers = answers.union(more)
@@ -280,10 +360,7 @@ def _with_answers(chunks: DataFrame, answered: list[DataFrame], parts: int, fini
     def meet(own: pa.Table, replies: pa.Table) -> pa.Table:
         chunk = Chunk(own.to_pylist()[0], parts)
         chunk.pairs()
-        by_step: dict[str, dict[int, bytes]] = {}
-        for r in replies.to_pylist():
-            by_step.setdefault(r["step"], {})[r["part"]] = r["answer"]
-        return finish(chunk, by_step)
+        return finish(chunk, Replies(chunk, replies.to_pylist()))
 
     grouped = answers.where("chunk is not null").groupBy("chunk")
     return chunks.groupBy("chunk").cogroup(grouped).applyInArrow(meet, schema)
@@ -299,49 +376,63 @@ def score_texts(docs: DataFrame, is_held: Column) -> DataFrame:
     spark = docs.sparkSession
     held = F.coalesce(is_held, F.lit(False)).alias("held")
     chunks = materialize(spark, _chunks(docs.select("doc_id", held, "text")), "katz-chunks")
-    tokens = chunks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n))).first()[0] or 0
-    parts = -(-tokens // PART_TOKENS) or 1
-
-    words = _answered(_ask(chunks, parts, pairs=False), "word")
-    pairs = _answered(_ask(chunks, parts, pairs=True), "pair")
-    model, pair_totals = _word_model(words), _totals(pairs)
-
-    def leftovers(chunk: Chunk, replies: dict) -> pa.Table:
-        """What the followers of each word leave over, from the pairs that this chunk was the first to ask for."""
-        counts = chunk.answers(chunk.words, replies["word"], "u8") >> np.uint64(1)
-        answer = chunk.answers(chunk.pair_keys, replies["pair"], "u8")
-        own = np.flatnonzero((answer & np.uint64(1) == 1) & (answer > 1))
-        seen = (answer[own] >> np.uint64(1)).astype(np.float64)
-        n, first = len(chunk.words), chunk.first[own]
-        left = np.bincount(first, seen - pair_totals.discounted(seen), n)
-        follow = np.bincount(first, model.probability(counts[chunk.second[own]]), n)
-        extra = np.stack((left, follow), axis=1).astype("f4")
-        return pa.Table.from_pylist(list(chunk.ask(chunk.words, counts, extra)), ASKED_SCHEMA)
-
-    weights = _answered(_with_answers(chunks, [words, pairs], parts, leftovers, ASKED), "weight")
-
-    def scores(chunk: Chunk, replies: dict) -> pa.Table:
-        counts = (chunk.answers(chunk.words, replies["word"], "u8") >> np.uint64(1)).astype(np.float64)
-        weight = chunk.answers(chunk.words, replies["weight"], "f4").astype(np.float64)[chunk.first]
-        seen = (chunk.answers(chunk.pair_keys, replies["pair"], "u8") >> np.uint64(1)).astype(np.float64)
-        followed = np.maximum(counts[chunk.first] + (weight < 0), 1)
-        back = np.abs(weight) * model.probability(counts[chunk.second])
-        pair_scores = np.log10(np.where(seen > 0, pair_totals.discounted(seen) / followed, back))
-        base = np.log10((counts + 1) / (model.totals.tokens + model.totals.distinct + 1))
+    tokens, texts = chunks.select(
+        F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n)),
+        F.sum(F.size(F.filter("held", lambda h: ~h))),
+    ).first()
+    parts = -(-(tokens or 0) // PART_TOKENS) or 1
+
+    counted = _answered(_ask_counts(chunks, parts), "counts")
+    words, pairs = _word_model(counted), _pair_totals(counted)
+
+    def ask_triples(chunk: Chunk, replies: Replies) -> pa.Table:
+        """Ask for triples, and for the weights of words, given what this chunk knows of their followers."""
+        chunk.triples(replies.pairs)
+        lower = words.probability(replies.words[chunk.second])
+        shares = _shares(pairs, replies.answers("pair", chunk.pair_keys, "u8"), chunk.first, lower, len(chunk.words))
+        counts = chunk.trained(chunk.triple_of, chunk.triple_keys, chunk.ends)
+        rows = [*chunk.ask("triple", chunk.triple_keys, counts), *chunk.ask("word weight", chunk.words, replies.words, shares)]
+        return pa.Table.from_pylist(rows, ASKED_SCHEMA)
+
+    tripled = _answered(_with_answers(chunks, [counted], parts, ask_triples, ASKED), "triples")
+    triples = _triple_totals(tripled, int(words.totals.tokens) - (texts or 0))
+
+    def ask_weights(chunk: Chunk, replies: Replies) -> pa.Table:
+        """Ask for the weights of pairs, given what this chunk knows of their followers."""
+        chunk.triples(replies.pairs)
+        lower = replies.pair_probability(words, pairs)[chunk.last_pair]
+        answer = replies.answers("triple", chunk.triple_keys, "u8")
+        shares = _shares(triples, answer, chunk.first_pair, lower, len(chunk.pair_keys))[chunk.weighted]
+        rows = chunk.ask("pair weight", chunk.pair_keys[chunk.weighted], replies.pairs[chunk.weighted], shares)
+        return pa.Table.from_pylist(list(rows), ASKED_SCHEMA)
+
+    weights = _answered(_with_answers(chunks, [counted, tripled], parts, ask_weights, ASKED), "weights")
+
+    def scores(chunk: Chunk, replies: Replies) -> pa.Table:
+        chunk.triples(replies.pairs)
+        found = replies.pair_probability(words, pairs)[chunk.pair_of]
+        weight = np.ones(len(chunk.pair_keys))
+        weight[chunk.weighted] = replies.answers("pair weight", chunk.pair_keys[chunk.weighted], "f8")
+        seen = np.zeros(len(chunk.tokens), np.uint64)
+        seen[chunk.ends] = replies.counts("triple", chunk.triple_keys)[chunk.triple_of]
+        later = np.flatnonzero(chunk.tokens[:-1] > 0) + 1  # a text's first word has no pair before it
+        before = chunk.pair_of[later - 1]
+        found[later] = _backed_off(triples, seen[later], replies.pairs[before], weight[before], found[later])
+        base = np.log10((replies.words + 1.0) / (words.totals.tokens + words.totals.distinct + 1))
         starts = np.cumsum(chunk.sizes) - chunk.sizes
         n = len(chunk.sizes)
         return pa.table({
             "doc_id": pa.array(chunk.doc_ids, pa.int64()),
             "held_out": pa.array(chunk.held, pa.bool_()),
             "n_tokens": chunk.sizes,
-            "n_known": np.add.reduceat((counts > 0)[chunk.tokens].astype(np.int64), starts),
-            "train_tokens": np.full(n, int(model.totals.tokens)),
+            "n_known": np.add.reduceat((replies.words > 0)[chunk.tokens].astype(np.int64), starts),
+            "train_tokens": np.full(n, int(words.totals.tokens)),
             "base_score": np.add.reduceat(base[chunk.tokens], starts),
-            "score": np.add.reduceat(pair_scores[chunk.pair_of], starts),
+            "score": np.add.reduceat(np.log10(found), starts),
         })
 
     return _with_answers(
-        chunks, [words, pairs, weights], parts, scores,
+        chunks, [counted, tripled, weights], parts, scores,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
     )
 

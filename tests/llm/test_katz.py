@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import Counter
 
 import pytest
 
@@ -13,35 +13,51 @@ from pyspark.sql import functions as F
 
 
 def direct_model(texts):
-    """P(word | word before) as a function, built with plain dictionaries."""
-    words, pairs = Counter(), Counter()
+    """P(word | up to two words before) as a function, built with plain dictionaries."""
+    words, pairs, triples = Counter(), Counter(), Counter()
     for text in texts:
-        tokens = [*(text or "").lower().split(), ""]
-        words.update(tokens)
-        pairs.update(zip(["", *tokens], tokens))
+        tokens = ["", *(text or "").lower().split(), ""]
+        words.update(tokens[1:])
+        pairs.update(zip(tokens, tokens[1:]))
+        triples.update(zip(tokens, tokens[1:], tokens[2:]))
 
     def discounts(counts):
         of = Counter(counts.values())
         d = katz.good_turing([of[r] for r in range(katz.RARE + 2)])
         return lambda c: c * d[c - 1] if c <= katz.RARE else c
 
-    total, dw, dp = sum(words.values()), discounts(words), discounts(pairs)
+    total, dw, dp, dt = sum(words.values()), discounts(words), discounts(pairs), discounts(triples)
     taken = sum(c - dw(c) for c in words.values())
     unknown = max(taken, 1.0) / (total + (taken < 1))
     scale = (1 - unknown) / (total - taken)
-    single = lambda w: dw(words[w]) * scale if w in words else unknown
-    followers = defaultdict(list)
-    for (h, w), _ in pairs.items():
-        followers[h].append(w)
 
-    def probability(h, w):
-        if h not in words:
+    def single(w):
+        return dw(words[w]) * scale if w in words else unknown
+
+    after_word = {(h,): {} for h in words}
+    for (h, w), c in pairs.items():
+        after_word[h,][w] = dp(c)
+    after_pair = {pair: {} for pair in pairs if pair[1]}
+    for (g, h, w), c in triples.items():
+        if c > 1:  # the model leaves out triples that occur once
+            after_pair[g, h][w] = dt(c)
+
+    def follow(count, kept, lower, w):
+        left = count - sum(kept.values())
+        size = count + (left <= 1e-9)
+        if w in kept:
+            return kept[w] / size
+        return (left if left > 1e-9 else 1) / size / (1 - sum(map(lower, kept))) * lower(w)
+
+    def probability(before, w):
+        """``before`` holds the words before ``w``, an empty one for the start."""
+        if not before:
             return single(w)
-        left = sum(pairs[h, x] - dp(pairs[h, x]) for x in followers[h])
-        size = words[h] + (left <= 0)
-        if (h, w) in pairs:
-            return dp(pairs[h, w]) / size
-        return (left if left > 0 else 1) / size / (1 - sum(map(single, followers[h]))) * single(w)
+        def lower(x):
+            return probability(before[1:], x)
+
+        count, kept = (words[before[0]], after_word) if len(before) == 1 else (pairs[before], after_pair)
+        return follow(count, kept[before], lower, w) if before in kept else lower(w)
 
     return words, probability
 
@@ -69,13 +85,14 @@ def test_scores_equal_a_direct_evaluation(spark, texts, monkeypatch):
         assert rows[i]["train_tokens"] == sum(words.values())
         base = sum(math.log10((words[t] + 1) / (sum(words.values()) + len(words) + 1)) for t in tokens)
         assert rows[i]["base_score"] == pytest.approx(base)
-        score = sum(math.log10(probability(h, t)) for h, t in zip(["", *tokens], tokens))
-        assert rows[i]["score"] == pytest.approx(score, rel=1e-5)
+        padded = ["", *tokens]
+        score = sum(math.log10(probability(tuple(padded[max(k - 1, 0) : k + 1]), t)) for k, t in enumerate(tokens))
+        assert rows[i]["score"] == pytest.approx(score, rel=1e-9)
 
 
-def test_probabilities_after_any_word_sum_to_one(texts):
+def test_probabilities_after_any_words_sum_to_one(texts):
     words, probability = direct_model(texts)
-    for before in ["", "w0", "w3", "w59", "only", "unheard"]:
+    for before in [("",), ("w0",), ("w59",), ("unheard",), ("", "w0"), ("w0", "w1"), ("only", "only"), ("unheard", "w0")]:
         assert sum(probability(before, w) for w in [*words, "unheard"]) == pytest.approx(1)
 
 
