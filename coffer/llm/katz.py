@@ -42,6 +42,8 @@ CHUNK_TOKENS = 1 << 20
 PART_TOKENS = 1 << 20
 #: Counts up to this one are discounted.
 RARE = 5
+#: Bits of a word's hash, and of a key beyond those that name its part.  Two of a part's million keys meet by chance once in 500 parts.
+WORD_BITS, KEY_BITS = 56, 48
 
 CHUNKS = "chunk long, doc_ids array<long>, held array<boolean>, sizes array<long>, words binary, tokens binary"
 ASKED = "part int, step string, chunk long, keys binary, counts binary, extra binary"
@@ -50,7 +52,7 @@ ANSWERS = "chunk long, part int, step string, answer binary"
 
 def _planes(values: np.ndarray) -> bytes:
     """An array compressed as all its first bytes, then all second ones, and so on."""
-    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 1)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes(), 3)
 
 
 def _from_planes(data: bytes, kind: str) -> np.ndarray:
@@ -75,6 +77,7 @@ def _chunks(docs: DataFrame) -> DataFrame:
 
         def chunk() -> pa.RecordBatch:
             hashes = np.array([xxhash.xxh64_intdigest(word, 1) for word in numbers], np.uint64)
+            hashes &= np.uint64(2**64 - 2 ** (64 - WORD_BITS))
             row = {
                 "chunk": (TaskContext.get().partitionId() << 32) + made, "doc_ids": ids, "held": held, "sizes": sizes,
                 "words": _planes(hashes), "tokens": _planes(np.concatenate(tokens)),
@@ -120,6 +123,7 @@ class Chunk:
         self.tokens = _from_planes(row["tokens"], "u4").astype(np.int64)
         self.training = np.repeat(~np.array(row["held"], bool), self.sizes)
         self.parts = parts
+        self.spare = np.uint64(max(64 - KEY_BITS - (parts - 1).bit_length(), 0))
 
     def pairs(self) -> None:
         """The distinct pairs: first and second word, key, and which pair each token ends."""
@@ -156,13 +160,14 @@ class Chunk:
         return np.bincount(of[self.training[at]], minlength=len(keys)).astype(np.uint64)
 
     def ask(self, step: str, keys: np.ndarray, counts: np.ndarray, extra: np.ndarray | None = None) -> Iterator[dict]:
-        """A row for each part that holds some of the keys."""
+        """A row for each part that holds some of the keys, which are sent in order as the gaps between them."""
         order, cuts = self._dealt(keys)
         for part, (a, b) in enumerate(zip(cuts, cuts[1:])):
             if b > a:
                 own = order[a:b]
                 yield {
-                    "part": part, "step": step, "chunk": self.id, "keys": _planes(keys[own]), "counts": _planes(counts[own]),
+                    "part": part, "step": step, "chunk": self.id, "counts": _planes(counts[own]),
+                    "keys": _planes(np.diff(keys[own] >> self.spare, prepend=np.uint64(0))),
                     "extra": None if extra is None else _planes(extra[own]),
                 }
 
@@ -190,14 +195,14 @@ def _answered(asked: DataFrame, name: str) -> DataFrame:
 
     def merge(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        keys = [_from_planes(r["keys"], "u8") for r in rows]
+        keys = [np.cumsum(_from_planes(r["keys"], "u8"), dtype=np.uint64) for r in rows]
         ends = np.cumsum([len(k) for k in keys])
         known, first, where = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         counts = np.concatenate([_from_planes(r["counts"], "u8") for r in rows]).astype(np.float64)
         if rows[0]["extra"] is not None:
             extra = np.concatenate([_from_planes(r["extra"], "f8").reshape(-1, 2) for r in rows])
             kept, lower = (np.bincount(where, extra[:, i]) for i in (0, 1))
-            answer = _weights(counts[first], kept, lower)[where]
+            answer = _weights(counts[first], kept, lower)[where].astype("f4")
             summary = np.zeros(0)
         else:
             totals = np.bincount(where, counts).astype(np.uint64)
@@ -345,7 +350,7 @@ class Replies:
     def pair_probability(self, words: WordModel, pairs: Totals) -> np.ndarray:
         """The probability of each distinct pair's second word after its first."""
         first, second = self.chunk.first, self.chunk.second
-        weight = self.answers("word weight", self.chunk.words, "f8")[first]
+        weight = self.answers("word weight", self.chunk.words, "f4")[first].astype(np.float64)
         return _backed_off(pairs, self.pairs, self.words[first], weight, words.probability(self.words[second]))
 
 
@@ -412,7 +417,7 @@ def score_texts(docs: DataFrame, is_held: Column) -> DataFrame:
         chunk.triples(replies.pairs)
         found = replies.pair_probability(words, pairs)[chunk.pair_of]
         weight = np.ones(len(chunk.pair_keys))
-        weight[chunk.weighted] = replies.answers("pair weight", chunk.pair_keys[chunk.weighted], "f8")
+        weight[chunk.weighted] = replies.answers("pair weight", chunk.pair_keys[chunk.weighted], "f4")
         seen = np.zeros(len(chunk.tokens), np.uint64)
         seen[chunk.ends] = replies.counts("triple", chunk.triple_keys)[chunk.triple_of]
         later = np.flatnonzero(chunk.tokens[:-1] > 0) + 1  # a text's first word has no pair before it

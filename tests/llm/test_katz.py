@@ -87,7 +87,7 @@ def test_scores_equal_a_direct_evaluation(spark, texts, monkeypatch):
         assert rows[i]["base_score"] == pytest.approx(base)
         padded = ["", *tokens]
         score = sum(math.log10(probability(tuple(padded[max(k - 1, 0) : k + 1]), t)) for k, t in enumerate(tokens))
-        assert rows[i]["score"] == pytest.approx(score, rel=1e-9)
+        assert rows[i]["score"] == pytest.approx(score, rel=1e-7)
 
 
 def test_probabilities_after_any_words_sum_to_one(texts):
