@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DecimalType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -26,7 +25,7 @@ from pyspark.sql.types import (
 
 from coffer.operators.holdings import address_observations, exchange_observations, latest_rows
 from coffer.plans.pipelines import ingest_address_balances
-from coffer.sinks.files import overwrite_days, read_back
+from coffer.sinks.files import read_back
 from coffer.sources.tables import SCHEMAS
 
 HORIZON_DAYS = 42
@@ -169,55 +168,54 @@ def stream_restate_days(spark: SparkSession, inbox: str, target: str, checkpoint
 
 # ---------------------------------------------------------------- latest balances
 
-LATEST_BUCKETS = 64
+#: Every so many batches, the stored rows are merged to one for each key.
+MERGE_EVERY = 32
 _LATEST = StructType([
     StructField("address", StringType()), StructField("coin", StringType()),
     StructField("balance", DecimalType(38, 18)), StructField("create_time", TimestampNTZType()),
-    StructField("seq", LongType()), StructField("bucket", IntegerType()),
+    StructField("seq", LongType()),
 ])
 
 
 def stream_latest_balances(
-    spark: SparkSession, inbox: str, target: str, checkpoint: str, buckets: int = LATEST_BUCKETS
+    spark: SparkSession, inbox: str, target: str, checkpoint: str, merge_every: int = MERGE_EVERY
 ) -> DataFrame:
     """Keep the newest balance per address and coin as observations stream in, late ones included.
 
-    The stored table is the state: it holds one row per key, partitioned by a
-    hash bucket of the key.  Each micro-batch keeps its newest usable row per
-    key, then rewrites only the buckets its keys fall in, merging them with
-    the stored rows (greatest create_time, then seq).  The merge gives the same
-    table however often a batch is replayed, and no key is kept in streaming
-    state, so the job's memory does not grow with the number of addresses.
+    Each micro-batch adds its own newest row per key to the stored table, and
+    readers take the newest of a key's rows (greatest create_time, then seq), so a
+    batch costs what it brings, however large the table.  Every ``merge_every``
+    batches, the table is merged to one row per key.  It has two halves for that: a merge
+    replaces one while the other still holds every key, so a failure loses
+    nothing.  Replayed batches replace what they wrote, and no key is kept in streaming state.
     """
     table = f"{target}/table"
-    schema = _LATEST
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        newest = latest_rows(batch, ["address", "coin"], usable="balance").select(
-            "address", "coin", "balance", "create_time", "seq",
-            F.pmod(F.xxhash64("address", "coin"), F.lit(buckets)).cast("int").alias("bucket"),
-        )
+    def newest_of(rows: DataFrame) -> DataFrame:
+        return latest_rows(rows.select(*_LATEST.fieldNames()), ["address", "coin"], usable="balance")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        newest = newest_of(batch)
+        half = f"{table}/half={batch_id // merge_every % 2}"
+        if batch_id % merge_every:
+            newest.write.mode("overwrite").parquet(f"{half}/batch={batch_id}")
+            return
         try:
-            current = read_back(spark, table, schema, partition="bucket")
+            newest = newest_of(spark.read.schema(_LATEST).parquet(table).select(*newest.columns).unionByName(newest))
         except AnalysisException:  # the first batch: no table yet
-            current = None
-        merged = newest
-        if current is not None:
-            # one row per bucket: small, and it lets the scan skip untouched buckets
-            touched = newest.select("bucket").distinct()
-            merged = latest_rows(current.join(F.broadcast(touched), "bucket", "left_semi").unionByName(newest),
-                                 ["address", "coin"])
-        # staged first: the batch reads the buckets it is about to overwrite
+            pass
+        # staged first: the merge reads the half it is about to replace
         staged = f"{checkpoint}/staged/batch_id={batch_id}"
-        merged.write.mode("overwrite").parquet(staged)
-        overwrite_days(spark.read.schema(schema).parquet(staged), table, day_col="bucket")
+        newest.write.mode("overwrite").parquet(staged)
+        merged = spark.read.schema(_LATEST).parquet(staged).withColumn("batch", F.lit(batch_id))
+        merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch").parquet(half)
 
     q = (
         address_observations(_inbox(spark, inbox, "address_snapshots"), usable_only=False)
-        .writeStream.foreachBatch(merge)
+        .writeStream.foreachBatch(add)
         .option("checkpointLocation", f"{checkpoint}/stream")
         .trigger(availableNow=True)
         .start()
     )
     _run(q)
-    return read_back(spark, table, schema).select("address", "coin", "balance", "create_time", "seq")
+    return newest_of(spark.read.schema(_LATEST).parquet(table))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from pyspark.sql import functions as F
@@ -53,6 +54,27 @@ def test_stream_latest_balances_survives_restarts(spark, data_dir):
     assert canonical_rows(again.collect()) == canonical_rows(batch.collect())
 
 
+def test_stream_latest_balances_adds_batches_and_merges_them(spark, data_dir):
+    snaps = Tables(spark, os.path.join(data_dir, "odd")).address_snapshots
+    inbox, target, checkpoint = (new_location(spark, n) for n in ("inbox", "latest", "checkpoint"))
+
+    def stored():
+        found = glob.glob(f"{target.removeprefix('file:')}/table/half=*/batch=*/*.parquet")
+        return {f: os.stat(f).st_mtime_ns for f in found}
+
+    files = []
+    for k in range(5):  # each batch has rows of all times
+        part = snaps.where(F.pmod("seq", F.lit(5)) == 4 - k)
+        part.write.mode("append").parquet(inbox)
+        out = streams.stream_latest_balances(spark, inbox, target, checkpoint, merge_every=2)
+        files.append(stored())
+        so_far = analytics.latest_balance_per_address(snaps.where(F.pmod("seq", F.lit(5)) >= 4 - k))
+        assert canonical_rows(out.collect()) == canonical_rows(so_far.collect())
+    assert files[0].items() < files[1].items() < files[2].items() < files[3].items()  # nothing stored is rewritten
+    assert not files[1].keys() & files[4].keys()  # the next merge replaces the first half only
+    assert files[3].items() - files[1].items() < files[4].items()
+
+
 def test_stream_ingest_balances_exactly_once(spark, data_dir):
     t = Tables(spark, os.path.join(data_dir, "odd"))
     inbox, target, rejects, checkpoint = (new_location(spark, n) for n in ("inbox", "obs", "rejects", "checkpoint"))
