@@ -99,3 +99,17 @@ def test_probabilities_after_any_words_sum_to_one(texts):
 def test_no_documents_give_no_scores(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert katz.score_texts(docs, F.lit(True)).count() == 0
+
+
+def test_texts_without_any_to_learn_from(spark):
+    docs = spark.createDataFrame([(1, "some words here"), (2, None), (None, "")], "doc_id long, text string")
+    rows = katz.score_texts(docs, F.lit(True)).collect()
+    assert sorted(r["n_tokens"] for r in rows) == [1, 1, 4]
+    assert all(r["n_known"] == r["train_tokens"] == 0 and math.isfinite(r["score"]) for r in rows)
+
+
+def test_only_empty_texts(spark):
+    docs = spark.createDataFrame([(1, ""), (2, None)], "doc_id long, text string")
+    rows = katz.score_texts(docs, F.lit(False)).collect()
+    assert [r["n_known"] for r in rows] == [1, 1]
+    assert all(math.isfinite(r["score"]) and r["score"] <= 0 for r in rows)
