@@ -154,7 +154,8 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     keyed = prints.mapInArrow(keys, "key long, print long")
     left, right = (keyed.select("key", F.col("print").alias(c)) for c in "ab")
     close = F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits
-    return left.join(right, (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b")
+    # each fingerprint has about 50 keys, so a small table of fingerprints still gives too many to broadcast
+    return left.join(right.hint("merge"), (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b")
 
 
 def _key() -> Column:

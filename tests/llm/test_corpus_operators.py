@@ -152,6 +152,12 @@ def test_near_fingerprints_always_share_a_key():
     assert all(a & b for a, b in zip(*keys))
 
 
+def test_keys_of_few_fingerprints_are_not_broadcast(spark, capsys):
+    simhash.near_fingerprints(spark.range(1000).select(F.xxhash64("id").alias("print"))).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups_equal_brute_force(docs):
     rows = simhash.near_duplicates(docs).collect()
     prints = {r["print"] for r in rows}
