@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from coffer.functions.amounts import AMOUNT
 from coffer.functions.calendar import date_literal, sunday_week, ts_literal, week_start
 from coffer.functions.formatting import (
-    REPORT_SCALE, exact_difference, price_literal, rounded, rounded_value, total_value, value_of,
+    CENTS, REPORT_SCALE, exact_difference, price_literal, rounded, rounded_sum, rounded_value, total_value, value_of,
 )
 from coffer.functions.keys import exchange_key
 from coffer.operators.holdings import (
@@ -174,15 +174,14 @@ def current_reserves(
         exchange_observations(exchange_snapshots, usable_only=False),
         address_owners(wallet_registry),
     )
-    wide = pivot_coins(_as_totals(closes), ["exchange"])
-    total = total_value(
-        (F.col("BTC"), price_literal(btc_usd)), (F.col("ETH"), price_literal(eth_usd)), (F.col("USDT"), price_literal(1))
-    )
-    report = wide.select(
-        F.col("exchange").alias("market"),
-        *_reserve_columns(),
-        total.alias("total_reserves_USD"),
-        "update_time",
+    prices = {"BTC": price_literal(btc_usd), "ETH": price_literal(eth_usd), "USDT": price_literal(1)}
+    held = {c: F.when(F.col("coin") == c, F.col("balance")) for c in prices}
+    # valued row by row: an exchange's addresses may together hold more than one balance can say
+    cents, rest = (F.sum(F.coalesce(*parts)) for parts in zip(*(value_of(held[c], price) for c, price in prices.items())))
+    report = closes.groupBy(F.col("exchange").alias("market")).agg(
+        *(rounded_sum(held[c], REPORT_SCALE[c]).alias(f"{c}_reserves") for c in prices),
+        rounded_value(cents.cast(CENTS), rest.cast("decimal(35,28)")).alias("total_reserves_USD"),
+        F.max("create_time").alias("update_time"),
     )
     # one row per exchange: a single ordered partition is small by construction
     order = Window.orderBy(F.col("total_reserves_USD").desc(), F.col("market").asc())

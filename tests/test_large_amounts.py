@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from coffer.functions.formatting import exact_difference, price_literal, total_value
+from coffer.functions.formatting import exact_difference, price_literal, rounded_sum, total_value
+from coffer.plans.reports import current_reserves
 
 decimal.getcontext().prec = 80
 AMOUNTS = [
@@ -42,3 +43,23 @@ def test_values_are_rounded_once(spark, ansi):
     for a, b, found in pairs(spark).select("a", "b", total).collect():
         want = (a * Decimal("61234.57") + b).quantize(Decimal("0.01"), decimal.ROUND_HALF_EVEN)
         assert found == want, (a, b)
+
+
+def test_sums_may_exceed_a_single_amount(spark, ansi):
+    amounts = [Decimal(a) for a in AMOUNTS] * 3 + [Decimal("99999999999999999999.995")] * 40
+    frame = spark.createDataFrame([(a,) for a in amounts], "a decimal(38,18)")
+    for scale, found in zip((8, 4, 2), frame.select(*(rounded_sum(F.col("a"), s).alias(f"s{s}") for s in (8, 4, 2))).first()):
+        assert found == sum(amounts).quantize(Decimal(1).scaleb(-scale), decimal.ROUND_HALF_EVEN)
+
+
+def test_an_exchange_holds_more_than_one_balance_can_say(spark, ansi):
+    balance, at = "60000000000000000000.000000000000000005", "timestamp_ntz'2024-01-01 00:00:00'"
+    ids = spark.range(5).select(F.col("id").alias("seq"), F.concat(F.lit("a"), "id").alias("address"), F.expr(at).alias("create_time"))
+    registry = ids.withColumns({"exchange": F.lit("acme")})
+    held = ids.withColumns({"coin": F.when(F.col("seq") < 3, "USDT").otherwise("ETH"), "balance": F.lit(balance), "source": F.lit("s")})
+    feed = spark.createDataFrame([(1, "acme", "BTC", "BTC", "0.000000015", "s")], "seq long, exchange string, chain string, coin string, balance string, source string")
+    row = current_reserves(registry, held, feed.withColumn("create_time", F.expr(at)), "43000.5", "2250.25").first()
+    one = Decimal(balance)
+    total = 3 * one + 2 * one * Decimal("2250.25") + Decimal("0.000000015") * Decimal("43000.5")
+    assert row.USDT_reserves == 18 * 10**19 and row.ETH_reserves == 12 * 10**19 and row.BTC_reserves == Decimal("0.00000002")
+    assert row.total_reserves_USD == total.quantize(Decimal("0.01"), decimal.ROUND_HALF_EVEN)
