@@ -177,11 +177,12 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Dat
     )
     prints = materialize(spark, printed.groupBy("print").agg(F.min("doc_id").alias("first_id")), "simhash-distinct")
     roots = connected_components(near_fingerprints(prints.select("print"), max_bits))
-    linked = prints.join(roots, prints["print"] == roots["node"], "left")
+    # these tables grow with the number of fingerprints, so they are joined by a merge and never broadcast
+    linked = prints.join(roots.hint("merge"), prints["print"] == roots["node"], "left")
     grouped = linked.select("print", "first_id", F.coalesce("root", "print").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    groups = grouped.join(smallest, "root").select("print", "root", "component_id")
-    return printed.join(groups, "print").select("doc_id", "key", "print", "root", "component_id")
+    groups = grouped.join(smallest.hint("merge"), "root").select("print", "root", "component_id")
+    return printed.join(groups.hint("merge"), "print").select("doc_id", "key", "print", "root", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:

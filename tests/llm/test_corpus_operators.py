@@ -158,6 +158,12 @@ def test_keys_of_few_fingerprints_are_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_groups_of_fingerprints_are_not_broadcast(docs, capsys):
+    simhash.near_duplicates(docs).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicate_groups_equal_brute_force(docs):
     rows = simhash.near_duplicates(docs).collect()
     prints = {r["print"] for r in rows}
